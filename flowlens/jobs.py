@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.plans import cleaning, reports
+from flowlens.plans import cleaning, messages, packets, reports
 from flowlens.session import pin_utc
 from flowlens.sources.catalog import read_table_as, table_replace
 
@@ -116,3 +116,64 @@ def flow_pace_rank(spark, data_dir):
     return reports.flow_pace_rank(cleaned_flows(spark, data_dir))
 
 
+
+
+# Packets --------------------------------------------------------------------
+
+def valid_packets(spark, data_dir):
+    return packets.valid_packets(packet_captures(spark, data_dir))
+
+
+def split_endpoints(spark, data_dir):
+    return packets.split_endpoints(packet_captures(spark, data_dir))
+
+
+def packet_publish(spark, data_dir):
+    """The two topics' messages for every valid captured packet."""
+    return packets.packet_messages(packet_captures(spark, data_dir))
+
+
+def capture_sources_per_protocol(spark, data_dir):
+    pin_utc(spark)
+    return packets.capture_sources_per_protocol(packet_captures(spark, data_dir))
+
+
+def capture_tcp_bytes(spark, data_dir):
+    pin_utc(spark)
+    return packets.capture_tcp_bytes(packet_captures(spark, data_dir))
+
+
+def capture_window_summary(spark, data_dir):
+    pin_utc(spark)
+    return packets.capture_window_summary(packet_captures(spark, data_dir))
+
+
+def top_talkers(spark, data_dir):
+    return packets.top_talkers(packet_captures(spark, data_dir))
+
+
+def approx_length_quantiles(spark, data_dir):
+    return packets.approx_length_quantiles(packet_captures(spark, data_dir))
+
+
+# Topic messages -------------------------------------------------------------
+
+def decode_source_messages(spark, data_dir):
+    return messages.decode_source_messages(topic_messages(spark, data_dir))
+
+
+def decode_destination_messages(spark, data_dir):
+    return messages.decode_destination_messages(topic_messages(spark, data_dir))
+
+
+def endpoint_match_counts(spark, data_dir):
+    return messages.endpoint_match_counts(topic_messages(spark, data_dir))
+
+
+def heavy_sources(spark, data_dir):
+    return messages.heavy_sources(topic_messages(spark, data_dir))
+
+
+def approx_distinct_sources(spark, data_dir):
+    pin_utc(spark)
+    return messages.approx_distinct_sources(topic_messages(spark, data_dir))
