@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.plans import cleaning, messages, packets, reports
+from flowlens.plans import cleaning, hosts, messages, packets, reports
 from flowlens.session import pin_utc
 from flowlens.sources.catalog import read_table_as, table_replace
 
@@ -177,3 +177,7 @@ def heavy_sources(spark, data_dir):
 def approx_distinct_sources(spark, data_dir):
     pin_utc(spark)
     return messages.approx_distinct_sources(topic_messages(spark, data_dir))
+
+
+def host_components(spark, data_dir):
+    return hosts.host_components(raw_flows(spark, data_dir))

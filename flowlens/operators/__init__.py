@@ -1,5 +1,6 @@
 """Relational building blocks that stay safe under skewed keys."""
 
+from flowlens.operators.graph import connected_components
 from flowlens.operators.joins import join_checked
 from flowlens.operators.ranking import (
     Order, dense_rank_desc, sorted_repeat, top_n, top_one, top_with_ties,
@@ -7,6 +8,6 @@ from flowlens.operators.ranking import (
 )
 
 __all__ = [
-    "Order", "dense_rank_desc", "join_checked", "sorted_repeat", "top_n",
+    "Order", "connected_components", "dense_rank_desc", "join_checked", "sorted_repeat", "top_n",
     "top_one", "top_with_ties", "with_group_stats",
 ]
