@@ -10,11 +10,15 @@ notebook calls; the work itself lives in ``flowlens.plans`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.plans import cleaning, hosts, messages, packets, reports
 from flowlens.session import pin_utc
 from flowlens.sources.catalog import read_table_as, table_replace
+from flowlens.sources.jdbc import jdbc_overwrite, jdbc_read
 
 CLEANED_TABLE = "cleaned_data"
 
@@ -181,3 +185,50 @@ def approx_distinct_sources(spark, data_dir):
 
 def host_components(spark, data_dir):
     return hosts.host_components(raw_flows(spark, data_dir))
+
+
+# Batch side ----------------------------------------------------------------
+
+def write_reports(flows: DataFrame, db=None) -> list[str]:
+    """Compute the ten reports once each and replace their tables.
+
+    With a ``sources.jdbc.Database`` the tables are replaced in that
+    database; otherwise they are catalog tables of the session.
+    """
+    names = []
+    for table, report in reports.REPORT_TABLES:
+        result = report(flows)
+        if db is not None:
+            jdbc_overwrite(result, db, table)
+        else:
+            table_replace(result, table)
+        names.append(table)
+    return names
+
+
+def _report_sizes(spark: SparkSession, tables, db=None) -> DataFrame:
+    parts = []
+    for t in tables:
+        df = jdbc_read(spark, db, t) if db is not None else spark.table(t)
+        parts.append(df.groupBy().count().select(F.lit(t).alias("table"),
+                                                 F.col("count").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def flow_report_run(spark: SparkSession, data_dir: str, db=None) -> DataFrame:
+    """Compute the ten reports from the cleaned flows and replace their tables.
+
+    Returns each report table with its row count, read back from the table.
+    """
+    tables = write_reports(cleaned_flows(spark, data_dir), db)
+    return _report_sizes(spark, tables, db)
+
+
+def batch_run(spark: SparkSession, data_dir: str, db=None) -> DataFrame:
+    """The batch side as one job: ingest into ``cleaned_data``, then reports.
+
+    The reports read the table the ingest step has just written.
+    """
+    flow_ingest(spark, data_dir)
+    tables = write_reports(spark.table(CLEANED_TABLE), db)
+    return _report_sizes(spark, [CLEANED_TABLE, *tables], db)

@@ -190,3 +190,7 @@ UNION ALL
 SELECT 'network-data-dst' AS topic,
        CAST(json_object('dst_ip', dst_ip, 'dst_port', dst_port, 'protocol', protocol,
                         'length', length) AS VARCHAR) AS value FROM v"""
+
+# The source-side fields of every valid packet, as a replay decodes them.
+CAPTURE_REPLAY_DECODE_SQL = f"""SELECT src_ip, src_port, protocol, length
+FROM ({VALID_PACKETS_SQL})"""

@@ -280,3 +280,18 @@ FLOW_PACE_RANK_SQL = _WITH + f""", p AS (SELECT flow_key, proto, src_ip, dst_ip,
 SELECT *, CAST(dense_rank() OVER (PARTITION BY proto ORDER BY pace DESC NULLS LAST) AS INTEGER)
           AS pace_rank
 FROM p"""
+
+
+# The report tables of the batch job, in order: table name and report.
+REPORT_TABLES = (
+    ("query1", packet_size_by_source),
+    ("query2", interarrival_by_destination),
+    ("query3", slowest_flows_by_protocol),
+    ("query4", daily_top_end_reason),
+    ("query5", hourly_interarrival),
+    ("query6", duration_by_endpoint_hour),
+    ("query7", daily_top_protocol),
+    ("query8", slowest_flow_by_pair),
+    ("query9", services_by_volume),
+    ("query10", sources_by_last_octet),
+)
