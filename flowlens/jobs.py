@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.plans import cleaning, hosts, messages, packets, reports
+from flowlens.plans import cleaning, hosts, messages, models, packets, reports
 from flowlens.session import pin_utc
 from flowlens.sources.catalog import read_table_as, table_replace
 from flowlens.sources.jdbc import jdbc_overwrite, jdbc_read
@@ -232,3 +232,13 @@ def batch_run(spark: SparkSession, data_dir: str, db=None) -> DataFrame:
     flow_ingest(spark, data_dir)
     tables = write_reports(spark.table(CLEANED_TABLE), db)
     return _report_sizes(spark, [CLEANED_TABLE, *tables], db)
+
+
+# Learned views ---------------------------------------------------------------
+
+def flow_app_classifier(spark, data_dir):
+    return models.flow_app_classifier(raw_flows(spark, data_dir))
+
+
+def flow_clusters(spark, data_dir):
+    return models.flow_clusters(raw_flows(spark, data_dir))
