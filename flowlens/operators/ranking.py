@@ -63,9 +63,11 @@ def top_one(df: DataFrame, keys, order, cols) -> DataFrame:
     fields = []
     for i, o in enumerate(order):
         fields += _ascending_key(df, o, i)
-    payload = F.struct(*[F.col(c) for c in cols]).alias("payload")
+    carried = [c for c in cols if c not in keys]
+    payload = F.struct(*[F.col(c) for c in carried] or [F.lit(0).alias("_none")]).alias("payload")
     best = df.groupBy(*keys).agg(F.min(F.struct(*fields, payload)).alias("_best"))
-    return best.select(*[F.col(f"_best.payload.{c}").alias(c) for c in cols])
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.payload.{c}").alias(c)
+                         for c in cols])
 
 
 def top_with_ties(df: DataFrame, keys, value, cols) -> DataFrame:

@@ -59,12 +59,14 @@ def packet_messages(packets: DataFrame) -> DataFrame:
 
 
 def distinct_packets(packets: DataFrame) -> DataFrame:
-    """One row per ``packet_id``: delivered copies are identical rows.
+    """One row per packet: records delivered twice share ``packet_id``.
 
-    A hash aggregate on the id; copies combine on the map side, so even a
-    packet delivered very many times does not weigh on one task.
+    Copies of a packet are identical records, so removing duplicate rows of
+    the projected columns keeps exactly one per ``packet_id``. That is a hash
+    aggregate keyed on the columns themselves; copies combine on the map
+    side, so a packet delivered very many times never weighs on one task.
     """
-    return packets.dropDuplicates(["packet_id"])
+    return packets.distinct()
 
 
 def _capture_window(width: str):
