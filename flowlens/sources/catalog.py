@@ -31,3 +31,9 @@ def read_table_as(spark: SparkSession, name: str, columns) -> DataFrame:
     of the DataFrame that was written.
     """
     return spark.table(name).select(*columns)
+
+
+def sql_over_view(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Register ``df`` as a temporary view and run a query against it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)

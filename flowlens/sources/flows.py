@@ -30,3 +30,15 @@ def read_flow_csv(spark: SparkSession, path: str, types: dict | None = None) ->
 def read_flows(spark: SparkSession, path: str) -> DataFrame:
     """Read a flow export stored as Parquet."""
     return spark.read.parquet(path)
+
+
+def csv_scan(spark: SparkSession, path: str, types: dict | None = None) -> DataFrame:
+    """Read any headed CSV export.
+
+    Without ``types`` the column types are inferred from the data (one extra
+    pass over the file). With ``types`` every named column is read as text
+    and cast by name, so the file's column order does not matter.
+    """
+    if types is not None:
+        return read_flow_csv(spark, path, types)
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)

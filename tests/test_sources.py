@@ -5,8 +5,8 @@ from __future__ import annotations
 import tempfile
 
 from flowlens import jobs
-from flowlens.sources.catalog import read_table_as, table_replace
-from flowlens.sources.flows import read_flow_csv
+from flowlens.sources.catalog import read_table_as, sql_over_view, table_replace
+from flowlens.sources.flows import csv_scan, read_flow_csv
 
 
 def _csv(text):
@@ -61,3 +61,16 @@ def test_report_run_writes_ten_tables(spark, sf01):
     sizes = {r.table: r.rows for r in jobs.flow_report_run(spark, sf01).collect()}
     assert sorted(sizes) == sorted(f"query{i}" for i in range(1, 11))
     assert sizes["query5"] == jobs.hourly_interarrival(spark, sf01).count()
+
+
+def test_csv_scan_infers_or_casts(spark):
+    path = _csv("a,b\n1,x\n2,y\n")
+    inferred = csv_scan(spark, path)
+    assert dict(inferred.dtypes) == {"a": "int", "b": "string"}
+    typed = csv_scan(spark, path, {"b": "string", "a": "bigint"})
+    assert typed.columns == ["b", "a"] and dict(typed.dtypes)["a"] == "bigint"
+
+
+def test_sql_over_view(spark):
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert sql_over_view(df, "numbers", "SELECT sum(x) AS s FROM numbers").first().s == 3

@@ -177,3 +177,16 @@ def test_windows_align_to_epoch(spark, width, expected):
     agg = consumers.protocol_count(batch, width=width) if width == "15 seconds" \
         else consumers.sources_per_protocol(batch, width=width)
     assert agg.count() == (2 if width == "10 seconds" else 1)
+
+
+def test_console_sink_runs_the_join(spark):
+    from flowlens.streaming.sinks import start_console
+    log = TopicLog()
+    log.add([_src(0, 1), _dst(0, 2)])
+    pairs = endpoint_join(_decoded(spark, log, "src", per_trigger=None),
+                          _decoded(spark, log, "dst", per_trigger=None))
+    query = start_console(pairs, checkpoint=tempfile.mkdtemp(), trigger={"availableNow": True})
+    query.awaitTermination()
+    assert "Console" in query.lastProgress["sink"]["description"]
+    # Both sides read the whole two-message file, each keeping its own topic.
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 4
