@@ -154,10 +154,10 @@ def dense_rank_desc(df: DataFrame, keys, value: str, rank: str = "rank",
     ranks = join_checked(local, offsets.select(*gk, "_bucket", "_offset"), [*gk, "_bucket"]) \
         .select(*gk, "_v", (F.col("_offset") + F.col("_local")).alias("_rank"))
     totals = counts.groupBy(*gk).agg(F.sum("_count").alias("_distinct"))
-    renamed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, gk)])
+    renamed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, gk)],
+                        F.col(value).alias("_v"))
     with_total = join_checked(renamed, totals, gk, how="left")
-    out = with_total.join(ranks, [*[with_total[g].eqNullSafe(ranks[g]) for g in gk],
-                                  with_total[value] == ranks["_v"]], "left")
+    out = join_checked(with_total, ranks, [*gk, "_v"], how="left")
     final_rank = F.when(F.col(value).isNull(), F.coalesce(F.col("_distinct"), F.lit(0)) + 1) \
         .otherwise(F.col("_rank"))
-    return out.select(*[with_total[c] for c in df.columns], final_rank.cast("int").alias(rank))
+    return out.select(*df.columns, final_rank.cast("int").alias(rank))
