@@ -7,17 +7,19 @@ aggregate combined on the map side) and a join back to the edges, so a hub
 vertex with a large share of all edges is never gathered in one task as a
 list; adaptive execution splits its join partition. The edge set shrinks
 towards one star per component, centred on the component's smallest vertex.
-Each round is checkpointed to the session's checkpoint folder, which bounds
-the lineage and lets a lost executor recompute only the current round.
+Each round's edges are written as a Parquet table below the session's
+checkpoint folder and read back, which computes the round once, bounds the
+lineage and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.joins import join_checked
-from flowlens.session import checkpoint_root
+from flowlens.session import scratch_path
 
 
 def _normalise(pairs: DataFrame) -> DataFrame:
@@ -54,17 +56,26 @@ def connected_components(edges: DataFrame, src: str, dst: str,
     text). Rounds continue until the edge set stops changing; ``max_rounds``
     only guards against a non-terminating input and raises when reached.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    run = scratch_path(spark, "components")
     present = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()) \
         .select(F.col(src).alias("x"), F.col(dst).alias("y"))
     vertices = present.select(F.col("x").alias("vertex")).unionByName(
         present.select(F.col("y").alias("vertex"))).distinct()
-    current = _normalise(present).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        unchanged = (nxt.count() == current.count()
-                     and nxt.join(current, ["lo", "hi"], "left_anti").isEmpty())
-        current = nxt
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    current = saved(_normalise(present), "edges")
+    size = current.count()
+    for step in range(1, max_rounds + 1):
+        large = _large_star(current).persist(StorageLevel.MEMORY_AND_DISK)
+        nxt = saved(_small_star(large), f"round-{step:04d}")
+        large.unpersist()
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.join(current, ["lo", "hi"], "left_anti").isEmpty()
+        current, size = nxt, nxt_size
         if unchanged:
             break
     else:
