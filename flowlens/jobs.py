@@ -116,6 +116,10 @@ def udp_sources_by_last_octet(spark, data_dir):
     return reports.sources_by_last_octet(cleaned_flows(spark, data_dir))
 
 
+def hourly_protocol_volume(spark, data_dir):
+    return reports.hourly_protocol_volume(cleaned_flows(spark, data_dir))
+
+
 def flow_pace_rank(spark, data_dir):
     return reports.flow_pace_rank(cleaned_flows(spark, data_dir))
 
@@ -156,6 +160,10 @@ def top_talkers(spark, data_dir):
     return packets.top_talkers(packet_captures(spark, data_dir))
 
 
+def capture_flow_rollup(spark, data_dir):
+    return packets.capture_flow_rollup(packet_captures(spark, data_dir))
+
+
 def approx_length_quantiles(spark, data_dir):
     return packets.approx_length_quantiles(packet_captures(spark, data_dir))
 

@@ -145,6 +145,23 @@ def approx_length_quantiles(packets: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("_q")[1].alias("p95_length")))
 
 
+def capture_flow_rollup(packets: DataFrame) -> DataFrame:
+    """Unidirectional five-tuple flows rebuilt from the valid captured packets.
+
+    Per (src_ip, dst_ip, src_port, dst_port, protocol): packets (each once),
+    bytes (integer lengths; 0 if none), first and last capture time and the
+    seconds between them. One hash aggregate, combined on the map side, so a
+    busy five-tuple does not weigh on one task.
+    """
+    cols = ["packet_id", "capture_ts", *PACKET_FIELDS]
+    tuple_cols = ["src_ip", "dst_ip", "src_port", "dst_port", "protocol"]
+    return (distinct_packets(valid_packets(packets).select(*cols)).groupBy(*tuple_cols)
+            .agg(F.count(F.lit(1)).alias("packets"),
+                 F.coalesce(F.sum(int_text("length")), F.lit(0)).alias("bytes"),
+                 F.min("capture_ts").alias("first_seen"), F.max("capture_ts").alias("last_seen"))
+            .withColumn("duration", (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / 1e6))
+
+
 # DuckDB references, over a view named packet_captures.
 _DISTINCT = "d AS (SELECT DISTINCT ON (packet_id) * FROM packet_captures)"
 _WINDOW = ("make_timestamp(CAST(floor(epoch_us(capture_ts) / 10000000) AS BIGINT) * 10000000)")
@@ -184,6 +201,13 @@ SELECT CAST(row_number() OVER (ORDER BY bytes DESC, src_ip) AS INTEGER) AS rank,
        src_ip, packets, bytes
 FROM s ORDER BY bytes DESC, src_ip LIMIT 10"""
 
+CAPTURE_FLOW_ROLLUP_SQL = f"""WITH v AS (SELECT DISTINCT ON (packet_id) * FROM ({VALID_PACKETS_SQL}))
+SELECT src_ip, dst_ip, src_port, dst_port, protocol, count(*) AS packets,
+       CAST(coalesce(sum(TRY_CAST(length AS BIGINT)), 0) AS BIGINT) AS bytes,
+       min(capture_ts) AS first_seen, max(capture_ts) AS last_seen,
+       (epoch_us(max(capture_ts)) - epoch_us(min(capture_ts))) / 1e6 AS duration
+FROM v GROUP BY ALL"""
+
 PACKET_PUBLISH_SQL = f"""WITH v AS ({VALID_PACKETS_SQL})
 SELECT 'network-data-src' AS topic,
        CAST(json_object('src_ip', src_ip, 'src_port', src_port, 'protocol', protocol,

@@ -181,6 +181,18 @@ def sources_by_last_octet(flows: DataFrame, proto: int = 17, above: int = 17) ->
         .select("proto", "src_ip", "last_octet").distinct()
 
 
+def hourly_protocol_volume(flows: DataFrame) -> DataFrame:
+    """Traffic per UTC day, hour of day and IP protocol.
+
+    Flows (repeated lines included), packets, bytes and distinct source
+    address texts. The distinct count is planned by Spark as a two-level
+    aggregate keyed by (day, hour, protocol, source), combined map-side.
+    """
+    return flows.groupBy(*DAY, "start_hour_of_day", "proto").agg(
+        F.count(F.lit(1)).alias("flows"), F.sum("pktTotalCount").alias("packets"),
+        F.sum("octetTotalCount").alias("bytes"), F.count_distinct("src_ip").alias("sources"))
+
+
 def flow_pace_rank(flows: DataFrame) -> DataFrame:
     """Every flow with its dense pace rank within its IP protocol.
 
@@ -275,6 +287,11 @@ SOURCES_BY_LAST_OCTET_SQL = _WITH + """, k AS (
   FROM cleaned_data WHERE proto = 17)
 SELECT DISTINCT proto, src_ip, last_octet FROM k WHERE last_octet > 17"""
 
+HOURLY_PROTOCOL_VOLUME_SQL = _WITH + """SELECT start_year, start_month, start_day_of_month,
+       start_hour_of_day, proto, count(*) AS flows, CAST(sum(pktTotalCount) AS BIGINT) AS packets,
+       CAST(sum(octetTotalCount) AS BIGINT) AS bytes, count(DISTINCT src_ip) AS sources
+FROM cleaned_data GROUP BY ALL"""
+
 FLOW_PACE_RANK_SQL = _WITH + f""", p AS (SELECT flow_key, proto, src_ip, dst_ip, flowDuration,
                     pktTotalCount, {_PACE} AS pace FROM cleaned_data)
 SELECT *, CAST(dense_rank() OVER (PARTITION BY proto ORDER BY pace DESC NULLS LAST) AS INTEGER)

@@ -26,6 +26,7 @@ CASES = [
     (jobs.least_volume_service, reports.LEAST_VOLUME_SERVICE_SQL),
     (jobs.udp_sources_by_last_octet, reports.SOURCES_BY_LAST_OCTET_SQL),
     (jobs.flow_pace_rank, reports.FLOW_PACE_RANK_SQL),
+    (jobs.hourly_protocol_volume, reports.HOURLY_PROTOCOL_VOLUME_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (jobs.capture_tcp_bytes, packets.CAPTURE_TCP_BYTES_SQL),
     (jobs.capture_window_summary, packets.CAPTURE_WINDOW_SUMMARY_SQL),
     (jobs.top_talkers, packets.TOP_TALKERS_SQL),
+    (jobs.capture_flow_rollup, packets.CAPTURE_FLOW_ROLLUP_SQL),
     (jobs.decode_destination_messages, messages.DECODE_DESTINATION_MESSAGES_SQL),
     (jobs.endpoint_match_counts, messages.ENDPOINT_MATCH_COUNTS_SQL),
     (jobs.heavy_sources, messages.HEAVY_SOURCES_SQL),
