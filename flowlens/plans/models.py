@@ -8,6 +8,7 @@ heavy-tailed counts, sizes and times are compressed with ``log1p``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -46,7 +47,7 @@ def application_label(col="application_protocol"):
     return F.upper(F.trim(F.col(col)))
 
 
-def train_app_classifier(labelled: DataFrame, trees: int = 40, depth: int = 10, seed: int = 7):
+def train_app_classifier(labelled: DataFrame, trees: int = 20, depth: int = 10, seed: int = 7):
     """Fit the classifier on flows whose ``label`` column is set."""
     features = flow_features(labelled)
     indexer = StringIndexer(inputCol="label", outputCol="label_index",
@@ -66,7 +67,7 @@ def predict_app(model, labels, flows: DataFrame) -> DataFrame:
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
-def flow_app_classifier(flows: DataFrame, trees: int = 40, depth: int = 10) -> DataFrame:
+def flow_app_classifier(flows: DataFrame, trees: int = 20, depth: int = 10) -> DataFrame:
     """Label every flow's application, predicting it where the export has none.
 
     Trained on all flows that carry an application label (folded to upper
@@ -90,7 +91,9 @@ def fit_clusters(flows: DataFrame, k: int = 8, seed: int = 11):
     assembled = VectorAssembler(inputCols=names, outputCol="raw_features").transform(features)
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True).fit(assembled)
     scaled = scaler.transform(assembled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    training = scaled.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(training)
+    training.unpersist()
     return scaled, model
 
 
