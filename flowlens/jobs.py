@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from flowlens.plans import cleaning, hosts, messages, models, packets, reports
 from flowlens.session import pin_utc
+from flowlens.schemas import EXPORT_TYPES
 from flowlens.sources.catalog import read_table_as, table_replace
+from flowlens.sources.flows import read_flow_csv
 from flowlens.sources.jdbc import jdbc_overwrite, jdbc_read
 
 CLEANED_TABLE = "cleaned_data"
@@ -50,6 +52,21 @@ def flow_ingest(spark: SparkSession, data_dir: str, table: str = CLEANED_TABLE)
     return read_table_as(spark, table, cleaned.columns)
 
 
+def flow_ingest_csv(spark: SparkSession, csv_path: str, table: str = CLEANED_TABLE,
+                    partitioned: bool = False) -> DataFrame:
+    """Clean a headed CSV flow export into ``cleaned_data``.
+
+    Columns are bound by header name and cast to the export's declared
+    types; unknown columns pass through as text.
+    """
+    pin_utc(spark)
+    raw = read_flow_csv(spark, csv_path, EXPORT_TYPES, keep_unknown=True)
+    cleaned = cleaning.clean_flows(raw)
+    table_replace(cleaned, table,
+                  partition_by=["start_year", "start_month"] if partitioned else None)
+    return read_table_as(spark, table, cleaned.columns)
+
+
 def flow_ingest_partitioned(spark: SparkSession, data_dir: str,
                             table: str = CLEANED_TABLE) -> DataFrame:
     """Clean the export into ``cleaned_data`` partitioned by year and month."""

@@ -35,6 +35,25 @@ FLOW_TYPES = {
     "web_service": "string",
 }
 
+# Types of the directional statistics, shared by both directions.
+_STAT_TYPES = {
+    "pktTotalCount": "bigint", "octetTotalCount": "bigint", "min_ps": "int",
+    "max_ps": "int", "avg_ps": "double", "std_dev_ps": "double",
+    "flowStart": "double", "flowEnd": "double", "flowDuration": "double",
+    "min_piat": "double", "max_piat": "double", "avg_piat": "double",
+    "std_dev_piat": "double",
+}
+
+# Declared types of every column of a flow export, in export order.
+EXPORT_TYPES = {
+    "flow_key": "string", "src_ip": "string", "src_port": "int", "dst_ip": "string",
+    "dst_port": "int", "proto": "int", **_STAT_TYPES,
+    **{f"f_{k}": v for k, v in _STAT_TYPES.items()},
+    **{f"b_{k}": v for k, v in _STAT_TYPES.items()},
+    "flowEndReason": "int", "category": "string", "application_protocol": "string",
+    "web_service": "string",
+}
+
 # A day of the cleaned table: three UTC calendar texts.
 DAY = ("start_year", "start_month", "start_day_of_month")
 

@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from flowlens.schemas import FLOW_TYPES
 
 
-def read_flow_csv(spark: SparkSession, path: str, types: dict | None = None) -> DataFrame:
+def read_flow_csv(spark: SparkSession, path: str, types: dict | None = None,
+                  keep_unknown: bool = False) -> DataFrame:
     """Read a headed flow CSV, binding columns by header name.
 
     Column order in the file is free: every cell is read as text under its
     header's name and then cast to the declared type. A cell that is empty
     or does not parse gives NULL, never an error, and no row is dropped.
     Strings are kept as written. Only the declared columns are returned, in
-    the declared order. No schema is passed to the reader, because an
+    the declared order; with ``keep_unknown`` columns the file has beyond
+    them follow as text. No schema is passed to the reader, because an
     explicit schema binds CSV columns by position.
     """
     types = FLOW_TYPES if types is None else types
     text = (spark.read.option("header", True).option("inferSchema", False)
             .option("mode", "PERMISSIVE").csv(path))
     present = set(text.columns)
+    extra = [F.col(c) for c in text.columns if c not in types] if keep_unknown else []
     return text.select(*[
         (F.col(name).try_cast(kind) if name in present else F.lit(None).cast(kind)).alias(name)
-        for name, kind in types.items()])
+        for name, kind in types.items()], *extra)
 
 
 def read_flows(spark: SparkSession, path: str) -> DataFrame:

@@ -74,3 +74,18 @@ def test_csv_scan_infers_or_casts(spark):
 def test_sql_over_view(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     assert sql_over_view(df, "numbers", "SELECT sum(x) AS s FROM numbers").first().s == 3
+
+
+def test_csv_ingest_equals_parquet_ingest(spark, odd):
+    from pyspark.sql import functions as F
+    raw = jobs.raw_flows(spark, odd)
+    shuffled = sorted(raw.columns, key=lambda c: (len(c) * 7919) % 101)
+    folder = tempfile.mkdtemp() + "/export"
+    (raw.select(*[F.col(c).cast("string") for c in shuffled]).withColumn("exporter", F.lit("probe-1"))
+     .write.options(header=True, quoteAll=True, ignoreLeadingWhiteSpace=False,
+                    ignoreTrailingWhiteSpace=False).csv(folder))
+    from_csv = jobs.flow_ingest_csv(spark, folder, table="cleaned_from_csv")
+    from_parquet = jobs.cleaned_flows(spark, odd)
+    assert from_csv.columns == [*from_parquet.columns[:22], "exporter", *from_parquet.columns[22:]]
+    assert from_csv.drop("exporter").exceptAll(from_parquet).isEmpty()
+    assert from_parquet.exceptAll(from_csv.drop("exporter")).isEmpty()

@@ -190,3 +190,28 @@ def test_console_sink_runs_the_join(spark):
     assert "Console" in query.lastProgress["sink"]["description"]
     # Both sides read the whole two-message file, each keeping its own topic.
     assert sum(p["numInputRows"] for p in query.recentProgress) == 4
+
+
+def test_live_windows_count_every_source_message(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from flowlens import jobs
+    from flowlens.streaming import jobs as stream_jobs
+    data = f"{data_root}/sf0.001"
+    live = stream_jobs.live_sources_per_protocol(spark, data)
+    got = {r.protocol: r.n for r in live.groupBy("protocol").agg(F.sum("different_src_ip").alias("n")).collect()}
+    src = decode_messages(jobs.topic_messages(spark, data), "src", keep=())
+    expected = {r.protocol: r.n for r in src.groupBy("protocol").agg(F.count("src_ip").alias("n")).collect()}
+    assert got == expected
+
+
+def test_stream_run_reads_every_message(spark, data_root):
+    from flowlens import jobs
+    from flowlens.streaming import jobs as stream_jobs
+    data = f"{data_root}/sf0.001"
+    rows = {r.job: r for r in stream_jobs.stream_run(spark, data, seconds=120).collect()}
+    total = jobs.topic_messages(spark, data).count()
+    assert sorted(rows) == ["endpoint_join", "stream_query1", "stream_query2", "stream_query3",
+                            "stream_query4"]
+    assert all(rows[f"stream_query{i}"].input_rows == total for i in range(1, 5))
+    assert rows["endpoint_join"].input_rows == 2 * total
