@@ -5,7 +5,9 @@ Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 MapReduce and Beyond" (SoCC 2014). Every step is a per-vertex minimum (an
 aggregate combined on the map side) and a join back to the edges, so a hub
 vertex with a large share of all edges is never gathered in one task as a
-list; adaptive execution splits its join partition. The edge set shrinks
+list; both join sides grow with the graph, so the joins are left to Spark,
+which broadcasts a side found small at run time and otherwise splits the
+hub's skewed partition. The edge set shrinks
 towards one star per component, centred on the component's smallest vertex.
 Each round's edges are written as a Parquet table below the session's
 checkpoint folder and read back, which computes the round once, bounds the
@@ -18,7 +20,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import join_checked
 from flowlens.session import scratch_path
 
 
@@ -33,13 +34,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
     low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    linked = join_checked(both, low, ["u"]).where(F.col("v") > F.col("u"))
+    linked = both.join(low, "u").where(F.col("v") > F.col("u"))
     return _normalise(linked.select(F.col("v").alias("x"), F.col("m").alias("y")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     low = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    linked = join_checked(edges, low, ["hi"])
+    linked = edges.join(low, "hi")
     pairs = linked.select(F.col("lo").alias("x"), F.col("m").alias("y")).unionByName(
         low.select(F.col("hi").alias("x"), F.col("m").alias("y")))
     return _normalise(pairs)

@@ -17,12 +17,20 @@ def join_checked(big: DataFrame, small: DataFrame, keys, how: str = "inner",
                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` with ``small`` on ``keys``, NULL keys matching each other.
 
-    ``small`` is materialised once and counted; it is broadcast only when it
-    holds at most ``max_broadcast_rows`` rows, otherwise the join shuffles
-    both sides. Columns of ``small`` other than the keys are appended.
+    ``small`` is cached and counted. When it holds at most
+    ``max_broadcast_rows`` rows it is broadcast from that cache, so ``big``
+    is never shuffled; the cache is bounded by the same limit and is
+    recomputed from lineage if an executor is lost. A larger ``small`` is
+    released and the join shuffles both sides, with adaptive execution
+    splitting skewed keys. Columns of ``small`` other than the keys are
+    appended.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.count()
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    if rows <= max_broadcast_rows:
+        small = cached
+    else:
+        cached.unpersist()
     aliases = {k: f"__key_{i}" for i, k in enumerate(keys)}
     right = small.select(
         *[F.col(k).alias(a) for k, a in aliases.items()],
