@@ -66,39 +66,56 @@ def _only(df: DataFrame, topics) -> DataFrame:
     return df.where(F.col("topic").isin(names))
 
 
+def _as_topic_rows(messages: DataFrame, partitions: int, offset_base: int) -> DataFrame:
+    value = F.col("value").cast("binary")
+    return messages.select(
+        "topic", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("msg_partition"),
+        (F.lit(offset_base).cast("long") + F.monotonically_increasing_id()).alias("msg_offset"),
+        F.current_timestamp().alias("msg_ts"), F.lit(None).cast("binary").alias("msg_key"),
+        value.alias("value"))
+
+
 def publish(messages: DataFrame, *, brokers: str | None = None, path: str | None = None,
-            partitions: int = 2) -> None:
+            partitions: int = 2, offset_base: int = 0) -> None:
     """Publish ``topic, value`` rows as unkeyed UTF-8 messages.
 
     With ``brokers`` the rows go to Kafka, each to the topic its ``topic``
     column names. Otherwise they are appended to a file-backed topic log at
-    ``path``: messages are spread over ``partitions`` topic partitions, get
-    increasing offsets within a partition and the write time as send time.
+    ``path``: messages are spread over ``partitions`` topic partitions by a
+    hash of their value, get unique offsets from ``offset_base`` upwards and
+    the write time as send time.
     """
-    value = F.col("value").cast("binary")
     if brokers:
-        (messages.select("topic", value.alias("value")).write.format("kafka")
-         .option("kafka.bootstrap.servers", brokers).save())
+        (messages.select("topic", F.col("value").cast("binary").alias("value")).write
+         .format("kafka").option("kafka.bootstrap.servers", brokers).save())
         return
-    (messages.select(
-        "topic", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("msg_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
-        F.current_timestamp().alias("msg_ts"), F.lit(None).cast("binary").alias("msg_key"),
-        value.alias("value"))
-     .write.mode("append").parquet(path))
+    _as_topic_rows(messages, partitions, offset_base).write.mode("append").parquet(path)
+
+
+# Offsets of one streamed micro-batch start at its batch id shifted this far.
+_BATCH_OFFSET_BITS = 42
 
 
 def publish_stream(messages: DataFrame, *, checkpoint: str, brokers: str | None = None,
-                   path: str | None = None):
-    """Continuously publish a streaming ``topic, value`` DataFrame."""
-    value = F.col("value").cast("binary")
+                   path: str | None = None, partitions: int = 2, trigger: dict | None = None):
+    """Continuously publish a streaming ``topic, value`` DataFrame.
+
+    To Kafka through its streaming sink, or to a file-backed topic log: each
+    micro-batch is written to its own folder with offsets that start at its
+    batch id, so a micro-batch replayed after a failure replaces its own
+    files instead of publishing twice.
+    """
     if brokers:
-        return (messages.select("topic", value.alias("value")).writeStream.format("kafka")
-                .option("kafka.bootstrap.servers", brokers)
-                .option("checkpointLocation", checkpoint).start())
-    return (messages.select(
-        "topic", F.lit(0).alias("msg_partition"), F.monotonically_increasing_id().alias("msg_offset"),
-        F.current_timestamp().alias("msg_ts"), F.lit(None).cast("binary").alias("msg_key"),
-        value.alias("value"))
-        .writeStream.format("parquet").option("path", path)
-        .option("checkpointLocation", checkpoint).start())
+        writer = (messages.select("topic", F.col("value").cast("binary").alias("value"))
+                  .writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+                  .option("checkpointLocation", checkpoint))
+    else:
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            rows = _as_topic_rows(batch, partitions, batch_id << _BATCH_OFFSET_BITS)
+            rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+        writer = messages.writeStream.foreachBatch(write_batch) \
+            .option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

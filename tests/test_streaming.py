@@ -215,3 +215,24 @@ def test_stream_run_reads_every_message(spark, data_root):
                             "stream_query4"]
     assert all(rows[f"stream_query{i}"].input_rows == total for i in range(1, 5))
     assert rows["endpoint_join"].input_rows == 2 * total
+
+
+def test_streamed_publishing_round_trips(spark, data_root):
+    from flowlens import jobs
+    from flowlens.plans.packets import packet_messages, valid_packets
+    from flowlens.sources.topics import publish_stream
+    from flowlens.schemas import TOPIC_SCHEMA
+    data = f"{data_root}/sf0.001"
+    captures = jobs.packet_captures(spark, data)
+    folder = tempfile.mkdtemp()
+    captures.write.parquet(f"{folder}/captures")
+    stream = spark.readStream.schema(captures.schema).parquet(f"{folder}/captures")
+    query = publish_stream(packet_messages(stream), checkpoint=f"{folder}/checkpoint",
+                           path=f"{folder}/topics", trigger={"availableNow": True})
+    query.awaitTermination()
+    log = spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/topics")
+    assert log.count() == 2 * valid_packets(captures).count()
+    assert log.select("msg_partition", "msg_offset").distinct().count() == log.count()
+    back = decode_messages(log, "src", keep=())
+    expected = valid_packets(captures).select("src_ip", "src_port", "protocol", "length")
+    assert back.exceptAll(expected).isEmpty() and expected.exceptAll(back).isEmpty()
