@@ -29,9 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     one machine would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
@@ -40,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "state, update logs and lineage cuts are kept there")
         configured = tempfile.mkdtemp(prefix="flowlens-")
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import tempfile
 
 from flowlens import jobs
@@ -39,8 +41,10 @@ def test_partitioned_table_keeps_month_text_and_prunes(spark, sf01):
     assert dict(out.dtypes)["start_month"] == "string"
     april = out.where("start_month = '04'")
     assert april.count() == jobs.cleaned_flows(spark, sf01).where("start_month = '04'").count()
-    plan = april._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(start_month" in plan
+    out_text = io.StringIO()
+    with contextlib.redirect_stdout(out_text):
+        april.explain("formatted")
+    assert "PartitionFilters: [isnotnull(start_month" in out_text.getvalue()
     assert out.count() == jobs.raw_flows(spark, sf01).count()
 
 
