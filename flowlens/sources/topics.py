@@ -101,9 +101,9 @@ def publish_stream(messages: DataFrame, *, checkpoint: str, brokers: str | None
     """Continuously publish a streaming ``topic, value`` DataFrame.
 
     To Kafka through its streaming sink, or to a file-backed topic log: each
-    micro-batch is written to its own folder with offsets that start at its
-    batch id, so a micro-batch replayed after a failure replaces its own
-    files instead of publishing twice.
+    micro-batch is appended to its own folder with offsets that start at its
+    batch id. Like a Kafka producer, delivery is at least once: a micro-batch
+    replayed after a failure appends its messages again.
     """
     if brokers:
         writer = (messages.select("topic", F.col("value").cast("binary").alias("value"))
@@ -112,7 +112,7 @@ def publish_stream(messages: DataFrame, *, checkpoint: str, brokers: str | None
     else:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             rows = _as_topic_rows(batch, partitions, batch_id << _BATCH_OFFSET_BITS)
-            rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            rows.write.mode("append").parquet(f"{path}/batch={batch_id}")
 
         writer = messages.writeStream.foreachBatch(write_batch) \
             .option("checkpointLocation", checkpoint)

@@ -3,10 +3,10 @@
 Aggregates run in update mode: each micro-batch emits the groups it
 changed, with running values. ``UpdateLog`` appends those rows together
 with the micro-batch id, to a JDBC table or to a folder of Parquet files
-with one sub-folder per batch id. A micro-batch replayed after a failure
-carries the same id and rows; in the folder form it replaces its own
-sub-folder, so the log never holds it twice. ``settle`` reduces a log to
-the latest value per group.
+with one sub-folder per batch id; nothing already in the log is removed. A
+micro-batch replayed after a failure carries the same id and the same rows,
+so ``settle``, which reduces a log to the latest value per group, gives the
+same result whether or not a batch was written twice.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class UpdateLog:
         if self.db is not None:
             jdbc_append(rows, self.db, self.table)
         else:
-            batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_ID}={batch_id}")
+            batch.write.mode("append").parquet(f"{self.path}/{BATCH_ID}={batch_id}")
 
     def read(self, spark) -> DataFrame:
         if self.db is not None:

@@ -236,3 +236,16 @@ def test_streamed_publishing_round_trips(spark, data_root):
     back = decode_messages(log, "src", keep=())
     expected = valid_packets(captures).select("src_ip", "src_port", "protocol", "length")
     assert back.exceptAll(expected).isEmpty() and expected.exceptAll(back).isEmpty()
+
+
+def test_replayed_batch_in_folder_log_settles_once(spark):
+    log = UpdateLog(path=tempfile.mkdtemp() + "/log")
+    first = spark.createDataFrame([(1, "TCP", 2), (2, None, 1)], "start int, protocol string, n long")
+    second = spark.createDataFrame([(1, "TCP", 5)], "start int, protocol string, n long")
+    log(first, 0)
+    log(second, 1)
+    log(second, 1)
+    raw = log.read(spark)
+    assert raw.count() == 4
+    got = sorted((tuple(r) for r in settle(raw, ["start", "protocol"]).collect()), key=str)
+    assert got == [(1, "TCP", 5), (2, None, 1)]
