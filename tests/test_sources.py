@@ -25,6 +25,7 @@ def test_csv_binds_by_header_not_position(spark):
 
 
 def test_csv_bad_cells_become_null_and_rows_stay(spark):
+    # Made-up export lines with deliberately malformed cells.
     path = _csv('proto,src_ip,flowStart,pktTotalCount\n'
                 'n/a," 10.0.0.1 ",1.2.3,\n'
                 '6,10.0.0.2,1712300889.5,7\n')
