@@ -249,3 +249,22 @@ def test_replayed_batch_in_folder_log_settles_once(spark):
     assert raw.count() == 4
     got = sorted((tuple(r) for r in settle(raw, ["start", "protocol"]).collect()), key=str)
     assert got == [(1, "TCP", 5), (2, None, 1)]
+
+
+def test_live_consumers_start_and_log_updates(spark):
+    from flowlens.streaming.deploy import CONSUMERS, start_consumer, start_endpoint_join
+    log = TopicLog()
+    log.add([_src(0, 1), _src(1, 2, proto="UDP"), _dst(0, 3)])
+    run = tempfile.mkdtemp()
+    for table in CONSUMERS:
+        query = start_consumer(spark, table, f"{run}/{table}/checkpoint", path=log.path,
+                               log_path=f"{run}/{table}/log", time_col="msg_ts",
+                               trigger={"availableNow": True})
+        query.awaitTermination()
+        assert UpdateLog(path=f"{run}/{table}/log").read(spark).count() >= 1
+    settled = settle(UpdateLog(path=f"{run}/stream_query1/log").read(spark), ["start", "protocol"])
+    assert sorted((r.protocol, r.different_src_ip) for r in settled.collect()) == [("TCP", 1), ("UDP", 1)]
+    joined = start_endpoint_join(spark, f"{run}/join", path=log.path,
+                                 trigger={"availableNow": True})
+    joined.awaitTermination()
+    assert "Console" in joined.lastProgress["sink"]["description"]
