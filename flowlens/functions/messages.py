@@ -32,5 +32,6 @@ def decode_json(value, fields) -> Column:
         "columnNameOfCorruptRecord": _CORRUPT,
         "allowSingleQuotes": "true",
     })
-    usable = F.is_valid_utf8(text) & parsed[_CORRUPT].isNull()
+    one_object = text.rlike(r"\}\s*$")
+    usable = F.is_valid_utf8(text) & parsed[_CORRUPT].isNull() & one_object
     return F.struct(*[F.when(usable, parsed[f]).alias(f) for f in fields])

@@ -69,25 +69,29 @@ PAYLOADS = [
     b'{"src_ip": " 10.0.0.3 ", "protocol": "TCP"}',
     b'oops', b'{}', b'', b'[]', b'null', b'{"src_ip": "10.0.0.4", "src_po',
     b'\xff\xfe{"src_ip": "10.0.0.5"}', b'{"src_ip": "\xff"}', None,
+    b'{"src_ip": "10.0.0.6"} and more', b'  {"src_ip": "10.0.0.7"}\n',
 ]
 
 
 def _expected(payload):
+    nulls = (None,) * 4
     if payload is None:
-        return (None,) * 4
+        return nulls
     try:
         text = payload.decode("utf-8")
     except UnicodeDecodeError:
-        return (None,) * 4
+        return nulls
     try:
         obj = json.loads(text)
-    except ValueError:
+    except json.JSONDecodeError as err:
+        if err.msg == "Extra data":
+            return nulls
         try:
             obj = ast.literal_eval(text)
         except (ValueError, SyntaxError):
-            return (None,) * 4
+            return nulls
     if not isinstance(obj, dict):
-        return (None,) * 4
+        return nulls
     return tuple(None if obj.get(k) is None else str(obj[k])
                  for k in ("src_ip", "src_port", "protocol", "length"))
 
