@@ -249,6 +249,17 @@ def flow_report_run(spark: SparkSession, data_dir: str, db=None) -> DataFrame:
     return _report_sizes(spark, tables, db)
 
 
+def batch_run_csv(spark: SparkSession, csv_path: str, db=None,
+                  partitioned: bool = False) -> DataFrame:
+    """The batch side over a headed CSV export: ingest, then the ten reports.
+
+    With a ``sources.jdbc.Database`` the report tables are replaced there.
+    """
+    flow_ingest_csv(spark, csv_path, partitioned=partitioned)
+    tables = write_reports(spark.table(CLEANED_TABLE), db)
+    return _report_sizes(spark, [CLEANED_TABLE, *tables], db)
+
+
 def batch_run(spark: SparkSession, data_dir: str, db=None) -> DataFrame:
     """The batch side as one job: ingest into ``cleaned_data``, then reports.
 

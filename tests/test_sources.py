@@ -94,3 +94,16 @@ def test_csv_ingest_equals_parquet_ingest(spark, odd):
     assert from_csv.columns == [*from_parquet.columns[:22], "exporter", *from_parquet.columns[22:]]
     assert from_csv.drop("exporter").exceptAll(from_parquet).isEmpty()
     assert from_parquet.exceptAll(from_csv.drop("exporter")).isEmpty()
+
+
+def test_batch_run_from_csv_export(spark, data_root):
+    from pyspark.sql import functions as F
+    data = f"{data_root}/sf0.001"
+    raw = jobs.raw_flows(spark, data)
+    folder = tempfile.mkdtemp() + "/export"
+    (raw.select(*[F.col(c).cast("string") for c in reversed(raw.columns)])
+     .write.options(header=True, quoteAll=True, ignoreLeadingWhiteSpace=False,
+                    ignoreTrailingWhiteSpace=False).csv(folder))
+    sizes = {r.table: r.rows for r in jobs.batch_run_csv(spark, folder).collect()}
+    assert sizes["cleaned_data"] == raw.count()
+    assert sizes["query8"] == jobs.slowest_flow_by_pair(spark, data).count()
