@@ -109,3 +109,14 @@ def test_connected_components_match_union_find(spark, shape):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.vertex: r.component for r in connected_components(df, "src", "dst").collect()}
     assert got == _union_find(edges)
+
+
+def test_group_stats_equal_unordered_windows(spark):
+    from flowlens.operators import with_group_stats
+    df = spark.createDataFrame(_random_rows(9), SCHEMA)
+    got = with_group_stats(df, ["g"], n=F.count("v"), mean=F.avg("v"), low=F.min("v"),
+                           total=F.sum("h"))
+    w = Window.partitionBy("g")
+    expected = df.select("*", F.count("v").over(w).alias("n"), F.avg("v").over(w).alias("mean"),
+                         F.min("v").over(w).alias("low"), F.sum("h").over(w).alias("total"))
+    assert normalise(got.collect()) == normalise(expected.collect())
