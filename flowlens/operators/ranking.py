@@ -124,8 +124,12 @@ def sorted_repeat(summary: DataFrame, count: str, order, cols,
     return ordered.select(*[F.col(c) for c in cols], copies.alias("_copy")).select(*cols)
 
 
+# Distinct values per rank bucket aimed for when the bucket count is derived.
+RANK_BUCKET_VALUES = 1_000_000
+
+
 def dense_rank_desc(df: DataFrame, keys, value: str, rank: str = "rank",
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Dense rank of ``value`` within each group, largest first, NULLs last.
 
     Equal values share a rank and NULL ranks after every number, so the rank
@@ -134,12 +138,17 @@ def dense_rank_desc(df: DataFrame, keys, value: str, rank: str = "rank",
     ranges at approximate quantiles; values are numbered within their range
     and a small table of range sizes turns those numbers into ranks. Every
     step is a deterministic function of the values, and no step holds a
-    whole group in one task.
+    whole group in one task. Without ``buckets``, the count is chosen so
+    that a bucket of the largest group holds about ``RANK_BUCKET_VALUES``
+    distinct values.
     """
     gk = [f"_g{i}" for i in range(len(keys))]
     distinct = (df.where(F.col(value).isNotNull())
                 .select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(value).alias("_v"))
                 .distinct())
+    if buckets is None:
+        largest = distinct.groupBy(*gk).count().agg(F.max("count")).first()[0] or 0
+        buckets = max(1, -(-largest // RANK_BUCKET_VALUES))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy(*gk).agg(
         F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds"))
