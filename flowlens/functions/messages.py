@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,37 @@ def encode_json(fields) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in fields]))
 
 
+def _schema(fields) -> T.StructType:
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
+                        + [T.StructField(_CORRUPT, T.StringType())])
+
+
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+            "allowSingleQuotes": "true"}
+
+
+def _usable(text: Column, parsed: Column) -> Column:
+    return F.is_valid_utf8(text) & parsed[_CORRUPT].isNull() & text.rlike(r"\}\s*$")
+
+
+def decode_json_fields(df: DataFrame, fields, value: str = "value", keep=()) -> DataFrame:
+    """Decode the JSON bytes in column ``value`` into one text column per field.
+
+    Same rules as ``decode_json``. The text, the parse and the validity flag
+    are computed in successive projections, so each message is parsed once
+    however many fields are read from it. ``keep`` lists columns carried
+    along.
+    """
+    keep = list(keep)
+    texts = df.select(*keep, F.col(value).cast("string").alias("_text"))
+    parsed = texts.select(*keep, "_text",
+                          F.from_json("_text", _schema(fields), _OPTIONS).alias("_parsed"))
+    flagged = parsed.select(*keep, _usable(F.col("_text"), F.col("_parsed")).alias("_usable"),
+                            "_parsed")
+    return flagged.select(*keep, *[F.when(F.col("_usable"), F.col(f"_parsed.{f}")).alias(f)
+                                   for f in fields])
+
+
 def decode_json(value, fields) -> Column:
     """Parse message bytes into a struct of string fields.
 
@@ -24,14 +55,6 @@ def decode_json(value, fields) -> Column:
     and strings are accepted.
     """
     text = value.cast("string") if isinstance(value, Column) else F.col(value).cast("string")
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(text, schema, {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _CORRUPT,
-        "allowSingleQuotes": "true",
-    })
-    one_object = text.rlike(r"\}\s*$")
-    usable = F.is_valid_utf8(text) & parsed[_CORRUPT].isNull() & one_object
+    parsed = F.from_json(text, _schema(fields), _OPTIONS)
+    usable = _usable(text, parsed)
     return F.struct(*[F.when(usable, parsed[f]).alias(f) for f in fields])

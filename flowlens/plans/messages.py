@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions import decode_json
+from flowlens.functions.messages import decode_json_fields
 from flowlens.schemas import DESTINATION_FIELDS, DESTINATION_TOPIC, SOURCE_FIELDS, SOURCE_TOPIC
 
 _SIDES = {
@@ -30,9 +30,7 @@ def decode_messages(messages: DataFrame, side: str, keep=("msg_partition", "msg_
     all rows of one micro-batch share that stamp.
     """
     topic, fields = _SIDES[side]
-    decoded = messages.where(F.col("topic") == topic) \
-        .select(*keep, decode_json(F.col("value"), fields).alias("_m"))
-    out = decoded.select(*keep, *[F.col(f"_m.{f}").alias(f) for f in fields])
+    out = decode_json_fields(messages.where(F.col("topic") == topic), fields, keep=keep)
     if received:
         out = out.withColumn("received_timestamp", F.current_timestamp())
     return out
