@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.plans.messages import decode_messages
+from flowlens.plans.messages import decode_messages, heavy_sources
 from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
 from flowlens.session import pin_utc, scratch_path
 from flowlens.sources.topics import publish, topic_stream
@@ -123,10 +123,23 @@ def stream_protocols_distinct(spark, data_dir):
                     ["start"], ["start", "end", "distinct_protocols"])
 
 
+def hot_addresses(spark: SparkSession, data_dir: str, share: float = 0.01) -> list[str]:
+    """Source addresses with at least ``share`` of the archived source topic.
+
+    At most ``1 / share`` addresses, so the list is small by construction.
+    """
+    heavy = heavy_sources(spark.read.parquet(f"{data_dir}/{TOPIC_FILE}"), share)
+    return [r.src_ip for r in heavy.select("src_ip").collect()]
+
+
 def stream_endpoint_join(spark, data_dir):
-    """Every source/destination message pair on one address, over all history."""
+    """Every source/destination message pair on one address, over all history.
+
+    The busiest source addresses of the archive are salted across tasks.
+    """
     pin_utc(spark)
-    pairs = endpoint_join(source_messages(spark, data_dir), destination_messages(spark, data_dir))
+    pairs = endpoint_join(source_messages(spark, data_dir), destination_messages(spark, data_dir),
+                          hot=hot_addresses(spark, data_dir))
     return run_append(spark, "endpoint-join", pairs)
 
 
@@ -134,7 +147,8 @@ def stream_endpoint_join_bounded(spark, data_dir, bound: str = "10 seconds"):
     """Pairs on one address sent at most ``bound`` apart, with bounded state."""
     pin_utc(spark)
     pairs = endpoint_join_bounded(source_messages(spark, data_dir),
-                                  destination_messages(spark, data_dir), bound=bound)
+                                  destination_messages(spark, data_dir), bound=bound,
+                                  hot=hot_addresses(spark, data_dir))
     return run_append(spark, "endpoint-join-bounded", pairs)
 
 
