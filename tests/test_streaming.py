@@ -268,3 +268,19 @@ def test_live_consumers_start_and_log_updates(spark):
                                  trigger={"availableNow": True})
     joined.awaitTermination()
     assert "Console" in joined.lastProgress["sink"]["description"]
+
+
+@pytest.mark.parametrize("spread,hot", [(1, None), (8, None), (4, ["h"]), (4, [])])
+def test_salting_keeps_every_pair_once(spark, spread, hot):
+    import collections
+    src_rows = [(0, i, ip, str(i)) for i, ip in enumerate(["h"] * 9 + ["a", "a", None, "b"])]
+    dst_rows = [(1, i, ip, str(i)) for i, ip in enumerate(["h"] * 5 + ["a", None, "c"])]
+    src = spark.createDataFrame(src_rows, "msg_partition int, msg_offset long, src_ip string, src_port string") \
+        .selectExpr("*", "'TCP' AS protocol", "'60' AS length")
+    dst = spark.createDataFrame(dst_rows, "msg_partition int, msg_offset long, dst_ip string, dst_port string") \
+        .selectExpr("*", "'TCP' AS protocol", "'60' AS length")
+    got = collections.Counter((r.src_port, r.dst_port) for r in
+                              endpoint_join(src, dst, spread=spread, hot=hot).collect())
+    expected = collections.Counter((s[3], d[3]) for s in src_rows for d in dst_rows
+                                   if s[2] is not None and s[2] == d[2])
+    assert got == expected
