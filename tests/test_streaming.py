@@ -284,3 +284,16 @@ def test_salting_keeps_every_pair_once(spark, spread, hot):
     expected = collections.Counter((s[3], d[3]) for s in src_rows for d in dst_rows
                                    if s[2] is not None and s[2] == d[2])
     assert got == expected
+
+
+def test_watermark_drops_too_late_messages(spark):
+    log = TopicLog()
+    offset = 0
+    for batch in ([1, 2], [3, 100], [101], [4]):
+        log.add([_src(offset + i, s) for i, s in enumerate(batch)])
+        offset += len(batch)
+    run = tempfile.mkdtemp()
+    aggregate = consumers.sources_per_protocol(_decoded(spark, log), watermark="5 seconds")
+    updates = _run_log(spark, aggregate, run)
+    emitted = sorted((r.batch_id, _seconds(r.start), r.different_src_ip) for r in updates.collect())
+    assert [(s, n) for _, s, n in emitted] == [(0, 2), (0, 3), (100, 1), (100, 2)]
