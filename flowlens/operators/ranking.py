@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.operators.joins import join_checked
+from flowlens.session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -150,8 +151,13 @@ def dense_rank_desc(df: DataFrame, keys, value: str, rank: str = "rank",
         largest = distinct.groupBy(*gk).count().agg(F.max("count")).first()[0] or 0
         buckets = max(1, -(-largest // RANK_BUCKET_VALUES))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = distinct.groupBy(*gk).agg(
-        F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds"))
+    # Approximate quantiles depend on the order partial summaries merge in,
+    # so the bounds are written once and every later step reads that copy.
+    bounds_path = scratch_path(df.sparkSession, "rank-bounds")
+    distinct.groupBy(*gk).agg(
+        F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds")
+    ).write.parquet(bounds_path)
+    bounds = df.sparkSession.read.parquet(bounds_path)
     bucketed = join_checked(distinct, bounds, gk).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b > F.col("_v")))).drop("_bounds")
     local = bucketed.withColumn("_local", F.row_number().over(
