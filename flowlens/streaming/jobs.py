@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.plans.messages import decode_messages, heavy_sources
 from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
-from flowlens.session import pin_utc, scratch_path
+from flowlens.session import capped_shuffle_partitions, pin_utc, scratch_path
 from flowlens.sources.topics import publish, topic_stream
 from flowlens.plans.packets import packet_messages
 from flowlens.streaming import consumers
@@ -25,6 +25,16 @@ from flowlens.streaming.sinks import UpdateLog, settle, start_append_files, star
 TOPIC_FILE = "topic_messages.parquet"
 
 
+def replay_partitions(spark: SparkSession):
+    """Start stream queries with at most two state partitions per core.
+
+    Stream state keeps the partition count in force when a query first
+    starts, and a finite replay gains nothing from more state partitions
+    than about twice the cores, only per-partition overhead.
+    """
+    return capped_shuffle_partitions(spark)
+
+
 def source_messages(spark: SparkSession, data_dir: str, received: bool = False) -> DataFrame:
     """Decoded source-topic stream replayed from the archived topic table."""
     stream = topic_stream(spark, topics=SOURCE_TOPIC, path=data_dir, file_glob=TOPIC_FILE)
@@ -42,14 +52,18 @@ def run_update_log(spark: SparkSession, name: str, aggregate: DataFrame) -> Data
     """Run an aggregate to the end of its input; return its update log."""
     run = scratch_path(spark, name)
     log = UpdateLog(path=f"{run}/log")
-    start_update_log(aggregate, log, f"{run}/checkpoint", name=None).awaitTermination()
+    with replay_partitions(spark):
+        query = start_update_log(aggregate, log, f"{run}/checkpoint")
+    query.awaitTermination()
     return log.read(spark)
 
 
 def run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
     """Run an append-mode stream to the end of its input; return its rows."""
     run = scratch_path(spark, name)
-    start_append_files(stream, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    with replay_partitions(spark):
+        query = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 
@@ -186,10 +200,11 @@ def stream_run(spark, data_dir, seconds: int = 60):
     summary = []
     for name, stream, mode in jobs:
         run = scratch_path(spark, name)
-        if mode == "update":
-            q = start_update_log(stream, UpdateLog(path=f"{run}/log"), f"{run}/checkpoint")
-        else:
-            q = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
+        with replay_partitions(spark):
+            if mode == "update":
+                q = start_update_log(stream, UpdateLog(path=f"{run}/log"), f"{run}/checkpoint")
+            else:
+                q = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
         finished = q.awaitTermination(seconds)
         if not finished:
             q.stop()
