@@ -107,3 +107,16 @@ def test_batch_run_from_csv_export(spark, data_root):
     sizes = {r.table: r.rows for r in jobs.batch_run_csv(spark, folder).collect()}
     assert sizes["cleaned_data"] == raw.count()
     assert sizes["query8"] == jobs.slowest_flow_by_pair(spark, data).count()
+
+
+def test_replace_beside_a_foreign_folder(spark):
+    import os
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    os.makedirs(f"{warehouse}/left_over", exist_ok=True)
+    with open(f"{warehouse}/left_over/part-0.txt", "w") as f:
+        f.write("files of another session\n")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    table_replace(df, "left_over")
+    table_replace(df.limit(1), "left_over")
+    assert spark.table("left_over").count() == 1
+    assert os.path.exists(f"{warehouse}/left_over/part-0.txt")
