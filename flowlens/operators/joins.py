@@ -8,6 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.session import capped_shuffle_partitions
+
 # Rows up to which the small side of a join is broadcast. Beyond it the join
 # falls back to a shuffle join, where adaptive execution splits skewed keys.
 MAX_BROADCAST_ROWS = 200_000
@@ -25,8 +27,11 @@ def join_checked(big: DataFrame, small: DataFrame, keys, how: str = "inner",
     splitting skewed keys. Columns of ``small`` other than the keys are
     appended.
     """
-    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
+    # A cached plan keeps the partitioning it is planned with; adaptive
+    # execution does not coalesce it, so the cache is planned under the cap.
+    with capped_shuffle_partitions(small.sparkSession):
+        cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = cached.count()
     if rows <= max_broadcast_rows:
         small = cached
     else:
