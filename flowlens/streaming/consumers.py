@@ -36,11 +36,15 @@ def sources_per_protocol(messages: DataFrame, width: str = "10 seconds",
 def distinct_sources_per_protocol(messages: DataFrame, width: str = "10 seconds",
                                   time_col: str = "msg_ts",
                                   watermark: str | None = None) -> DataFrame:
-    """Per window and protocol, the number of distinct source addresses.
+    """Per window and protocol, the running number of distinct source addresses.
 
     Exact: messages are first deduplicated on (window, protocol, address), a
     state spread over all partitions by its full key, and the survivors are
-    counted; no group ever holds a set of addresses.
+    counted; no group ever holds a set of addresses. Each micro-batch emits
+    the running count of the groups it changed. Deduplication does not
+    combine on the map side, so every message of a hot address reaches one
+    task; ``source_keys`` with ``settle_distinct`` avoids that when only the
+    settled counts are needed.
     """
     keyed = _timed(messages, time_col, watermark) \
         .withColumn("w", F.window(time_col, width)) \
@@ -49,6 +53,30 @@ def distinct_sources_per_protocol(messages: DataFrame, width: str = "10 seconds"
             .select("w.start", "w.end", "distinct_src_ip", "protocol"))
 
 
+def source_keys(messages: DataFrame, width: str = "10 seconds", time_col: str = "msg_ts",
+                watermark: str | None = None) -> DataFrame:
+    """Per window, protocol and source address, the messages seen so far.
+
+    The key-level aggregate behind exact distinct counts of addresses: it
+    combines on the map side, so a hot address sends one partial row per
+    task rather than every message, and ``settle_distinct`` turns its update
+    log into distinct counts per window and protocol.
+    """
+    return (_timed(messages, time_col, watermark)
+            .groupBy(F.window(time_col, width).alias("w"), "protocol", "src_ip")
+            .agg(F.count(F.lit(1)).alias("messages"))
+            .select("w.start", "w.end", "protocol", "src_ip", "messages"))
+
+
+def protocol_keys(messages: DataFrame, width: str = "15 seconds", time_col: str = "msg_ts",
+                  watermark: str | None = None) -> DataFrame:
+    """Per window and protocol text, the messages seen so far (map-side combined)."""
+    return (_timed(messages, time_col, watermark)
+            .groupBy(F.window(time_col, width).alias("w"), "protocol")
+            .agg(F.count(F.lit(1)).alias("messages"))
+            .select("w.start", "w.end", "protocol", "messages"))
+
+
 def tcp_bytes(messages: DataFrame, protocol: str = "TCP", width: str = "10 seconds",
               time_col: str = "msg_ts", watermark: str | None = None) -> DataFrame:
     """Per window, the sum of numeric lengths of one protocol's messages."""
@@ -69,7 +97,11 @@ def protocol_count(messages: DataFrame, width: str = "15 seconds",
 
 def distinct_protocols(messages: DataFrame, width: str = "15 seconds",
                        time_col: str = "msg_ts", watermark: str | None = None) -> DataFrame:
-    """Per window, the number of distinct protocol texts (case-sensitive)."""
+    """Per window, the running number of distinct protocol texts (case-sensitive).
+
+    Deduplication on (window, protocol); ``protocol_keys`` with
+    ``settle_distinct`` combines on the map side instead.
+    """
     keyed = _timed(messages, time_col, watermark) \
         .withColumn("w", F.window(time_col, width)).dropDuplicates(["w", "protocol"])
     return (keyed.groupBy("w").agg(F.count("protocol").alias("distinct_protocols"))

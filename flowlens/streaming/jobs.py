@@ -19,7 +19,9 @@ from flowlens.session import capped_shuffle_partitions, pin_utc, scratch_path
 from flowlens.sources.topics import publish, topic_stream
 from flowlens.streaming import consumers
 from flowlens.streaming.join import endpoint_join, endpoint_join_bounded
-from flowlens.streaming.sinks import UpdateLog, settle, start_append_files, start_update_log
+from flowlens.streaming.sinks import (
+    UpdateLog, settle, settle_distinct, start_append_files, start_update_log,
+)
 
 TOPIC_FILE = "topic_messages.parquet"
 
@@ -127,13 +129,26 @@ def stream_length_spread_by_port(spark, data_dir):
 
 
 def stream_sources_distinct(spark, data_dir):
-    return _settled(spark, data_dir, "sources-distinct", consumers.distinct_sources_per_protocol,
-                    ["start", "protocol"], ["start", "end", "distinct_src_ip", "protocol"])
+    """Distinct source addresses per window and protocol, exactly.
+
+    The stream keeps a per-(window, protocol, address) aggregate, combined
+    on the map side so a hot address does not weigh on one task, and logs
+    the keys each micro-batch changes; the log settles to distinct counts.
+    """
+    pin_utc(spark)
+    log = run_update_log(spark, "sources-distinct",
+                         consumers.source_keys(source_messages(spark, data_dir)))
+    return settle_distinct(log, ["start", "end", "protocol"], "src_ip", "distinct_src_ip") \
+        .select("start", "end", "distinct_src_ip", "protocol")
 
 
 def stream_protocols_distinct(spark, data_dir):
-    return _settled(spark, data_dir, "protocols-distinct", consumers.distinct_protocols,
-                    ["start"], ["start", "end", "distinct_protocols"])
+    """Distinct protocol texts per 15-second window, exactly (map-side combined)."""
+    pin_utc(spark)
+    log = run_update_log(spark, "protocols-distinct",
+                         consumers.protocol_keys(source_messages(spark, data_dir)))
+    return settle_distinct(log, ["start", "end"], "protocol", "distinct_protocols") \
+        .select("start", "end", "distinct_protocols")
 
 
 def hot_addresses(spark: SparkSession, data_dir: str, share: float = 0.01) -> list[str]:

@@ -54,6 +54,19 @@ def settle(log: DataFrame, keys) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
+def settle_distinct(log: DataFrame, keys, value: str, name: str) -> DataFrame:
+    """Distinct non-NULL ``value`` texts per group of a key-level update log.
+
+    The log holds the groups a key-level aggregate changed in each
+    micro-batch; every key that ever appeared is in it at least once, so the
+    distinct keys per group are exactly the distinct values seen. A group
+    whose values are all NULL counts 0. Repeated or replayed batches add
+    nothing.
+    """
+    return log.select(*keys, value).distinct().groupBy(*keys) \
+        .agg(F.count(value).alias(name))
+
+
 def start_update_log(aggregate: DataFrame, log: UpdateLog, checkpoint: str, *,
                      trigger: dict | None = None, name: str | None = None):
     """Start an update-mode query that appends its updates to ``log``.

@@ -297,3 +297,17 @@ def test_watermark_drops_too_late_messages(spark):
     updates = _run_log(spark, aggregate, run)
     emitted = sorted((r.batch_id, _seconds(r.start), r.different_src_ip) for r in updates.collect())
     assert [(s, n) for _, s, n in emitted] == [(0, 2), (0, 3), (100, 1), (100, 2)]
+
+
+def test_key_level_distinct_counts_each_address_once(spark):
+    from flowlens.streaming.sinks import settle_distinct
+    log = TopicLog()
+    log.add([_src(0, 1, ip="a"), _src(1, 2, ip="b"), _src(2, 3, ip="a")])
+    log.add([_src(3, 4, ip="a"), _src(4, 5, ip="c")])
+    log.add([_message("network-data-src", 5, 20, protocol="UDP")])
+    run = tempfile.mkdtemp()
+    updates = _run_log(spark, consumers.source_keys(_decoded(spark, log)), run)
+    replayed = updates.unionByName(updates.where("batch_id = 1"))
+    got = sorted((_seconds(r.start), r.protocol, r.distinct_src_ip) for r in
+                 settle_distinct(replayed, ["start", "protocol"], "src_ip", "distinct_src_ip").collect())
+    assert got == [(0, "TCP", 3), (20, "UDP", 0)]
