@@ -10,6 +10,7 @@ time, as the deployed consumer does.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans.messages import decode_messages, heavy_sources
@@ -56,7 +57,7 @@ def run_update_log(spark: SparkSession, name: str, aggregate: DataFrame) -> Data
     with replay_partitions(spark):
         query = start_update_log(aggregate, log, f"{run}/checkpoint")
     query.awaitTermination()
-    return log.read(spark)
+    return log.read(spark, aggregate.schema)
 
 
 def run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
@@ -65,7 +66,12 @@ def run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
     with replay_partitions(spark):
         query = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{run}/out")
+    try:
+        return spark.read.schema(stream.schema).parquet(f"{run}/out")
+    except PySparkException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], stream.schema)
 
 
 def _settled(spark, data_dir, name, build, keys, cols, received=False):

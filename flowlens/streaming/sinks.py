@@ -11,8 +11,10 @@ same result whether or not a batch was written twice.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.sources.jdbc import Database, jdbc_append
 
@@ -35,10 +37,18 @@ class UpdateLog:
         else:
             batch.write.mode("append").parquet(f"{self.path}/{BATCH_ID}={batch_id}")
 
-    def read(self, spark) -> DataFrame:
+    def read(self, spark, schema: T.StructType | None = None) -> DataFrame:
+        """The log's rows. With ``schema`` (the aggregate's), a folder log
+        that no micro-batch has written yet reads as empty."""
         if self.db is not None:
             return spark.read.format("jdbc").options(**self.db.options(self.table)).load()
-        return spark.read.option("basePath", self.path).parquet(self.path)
+        try:
+            return spark.read.option("basePath", self.path).parquet(self.path)
+        except PySparkException as err:
+            if schema is None or err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            empty = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
+            return spark.createDataFrame([], empty)
 
 
 def settle(log: DataFrame, keys) -> DataFrame:

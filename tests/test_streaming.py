@@ -311,3 +311,14 @@ def test_key_level_distinct_counts_each_address_once(spark):
     got = sorted((_seconds(r.start), r.protocol, r.distinct_src_ip) for r in
                  settle_distinct(replayed, ["start", "protocol"], "src_ip", "distinct_src_ip").collect())
     assert got == [(0, "TCP", 3), (20, "UDP", 0)]
+
+
+def test_replay_of_an_empty_folder_is_empty(spark):
+    from flowlens.streaming import jobs as stream_jobs
+    empty = tempfile.mkdtemp(prefix="no-topics-")
+    counts = stream_jobs.stream_sources_per_protocol(spark, empty)
+    assert counts.count() == 0 and counts.columns == ["start", "end", "different_src_ip", "protocol"]
+    pairs = stream_jobs.run_append(spark, "empty-join",
+                                   endpoint_join(_decoded(spark, TopicLog(), "src"),
+                                                 _decoded(spark, TopicLog(), "dst")))
+    assert pairs.count() == 0
