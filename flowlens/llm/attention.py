@@ -1,9 +1,11 @@
 """A small causal self-attention model over subword ids, in numpy.
 
 One attention layer with learned distance biases reads up to ``2 * STRIDE - 1``
-ids and predicts the class of the next one; the id within its class follows
-the corpus counts. Frequent subwords have a class each, the rest share classes
-by frequency and by whether they begin a word.
+symbols and predicts the next one in two steps, its class and then its place
+in the class, so a prediction compares ``CLASSES + MEMBERS`` outcomes instead
+of their product. Frequent subwords are symbols of their own. The others share
+symbols, by frequency and by whether they begin a word, and follow the corpus
+counts within one.
 """
 
 from __future__ import annotations
@@ -12,65 +14,63 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Ids that one window scores; it sees as many more before them.
-STRIDE = 24
-WIDTH = 16
-#: Subwords with an embedding, and with an output class, of their own.
-OWN_SYMBOLS = 2000
-OWN_CLASSES = 96
-#: Frequency bands of the other subwords, for word beginnings and the rest.
+#: Symbols that one window scores; it sees as many more before them.
+STRIDE = 16
+WIDTH = 32
+CLASSES = MEMBERS = 32
+#: Symbols shared by rarer subwords, for word beginnings and for the rest.
 BANDS = 16
+#: What stands before a text; symbols count from 1.
 START = 0
 
 _AHEAD = np.arange(STRIDE)[:, None] + STRIDE - 1 - np.arange(2 * STRIDE - 1)[None, :]
 _DISTANCE, _FUTURE = np.maximum(_AHEAD, 0), _AHEAD < 0
 
 
-def _bands(counts: np.ndarray, begins: np.ndarray, own: int) -> np.ndarray:
-    """Group ids: ``own`` frequent ones alone, then bands of equal total count."""
-    order = np.argsort(-counts, kind="stable")
-    group = np.empty(len(counts), np.int64)
-    group[order[:own]] = np.arange(own)
-    rest = order[own:]
-    for kind in (0, 1):
-        part = rest[begins[rest] == kind]
-        mass = np.cumsum(counts[part] + 1.0)
-        group[part] = own + kind * BANDS + np.minimum(
-            mass / (mass[-1] if len(mass) else 1) * BANDS, BANDS - 1).astype(np.int64)
-    return group
-
-
 @dataclass
 class Alphabet:
-    """How subword ids enter and leave the model."""
+    """The symbol of each subword id, and its log-probability within the symbol."""
 
     symbol: np.ndarray
-    group: np.ndarray
     within: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, begins: np.ndarray) -> Alphabet:
         """``counts`` by id over the training corpus; ``begins`` marks word beginnings."""
-        group = _bands(counts, begins, OWN_CLASSES)
+        n_own = CLASSES * MEMBERS - 2 * BANDS
+        order = np.argsort(-counts, kind="stable")
+        own, rest = order[:n_own], order[n_own:]
+        symbol = np.empty(len(counts), np.int64)
+        symbol[own[np.argsort(begins[own], kind="stable")]] = np.arange(1, len(own) + 1)
+        for kind in (0, 1):
+            part = rest[begins[rest] == kind]
+            mass = np.cumsum(counts[part] + 0.5)
+            band = np.minimum(mass / mass[-1:] * BANDS, BANDS - 1).astype(np.int64)
+            symbol[part] = 1 + n_own + kind * BANDS + band
         weight = counts + 0.5
-        totals = np.bincount(group, weight, OWN_CLASSES + 2 * BANDS)
-        return cls(1 + _bands(counts, begins, OWN_SYMBOLS), group,
-                   np.log(weight / totals[group]))
+        return cls(symbol, np.log(weight / np.bincount(symbol, weight)[symbol]))
 
 
 def blocks(values: np.ndarray) -> np.ndarray:
-    """A text's values in rows of ``STRIDE``, the last one filled up with zeros."""
+    """A text's symbols in rows of ``STRIDE``, the last one filled up with the first symbol."""
     n = -(-len(values) // STRIDE)
-    return np.pad(values, (0, n * STRIDE - len(values))).reshape(n, STRIDE)
+    return np.pad(values, (0, n * STRIDE - len(values)), constant_values=1).reshape(n, STRIDE)
 
 
 def windows(symbols: np.ndarray) -> np.ndarray:
-    """Overlapping windows of a text's symbols: each row of ``blocks`` after the one before."""
+    """Overlapping windows of a text: each row of ``blocks`` after the one before it."""
     rows = blocks(symbols)
     before = np.vstack([np.full((1, STRIDE), START, rows.dtype), rows[:-1]])[:len(rows)]
     return np.hstack([before, rows])
 
 
+def _normalised(logits: np.ndarray) -> np.ndarray:
+    """Log-probabilities along the last axis, in place."""
+    logits -= logits.max(axis=-1, keepdims=True)
+    logits -= np.log(np.exp(logits).sum(axis=-1, keepdims=True))
+    return logits
+
+
 class AttentionModel:
     """Parameters of the model and their training."""
 
@@ -80,84 +80,96 @@ class AttentionModel:
         def draw(*shape):
             return (rng.normal(size=shape) / np.sqrt(WIDTH)).astype(np.float32)
 
-        self.p = {"embed": draw(1 + OWN_SYMBOLS + 2 * BANDS, WIDTH), "query": draw(WIDTH, WIDTH),
+        self.p = {"embed": draw(1 + CLASSES * MEMBERS, WIDTH), "query": draw(WIDTH, WIDTH),
                   "key": draw(WIDTH, WIDTH), "value": draw(WIDTH, WIDTH),
                   "distance": np.zeros(2 * STRIDE - 1, np.float32),
-                  "out": draw(WIDTH, OWN_CLASSES + 2 * BANDS),
-                  "bias": np.zeros(OWN_CLASSES + 2 * BANDS, np.float32)}
-
-    def _attend(self, x, q, k, v):
-        scores = q @ k.transpose(0, 2, 1)
-        scores += np.where(_FUTURE, np.float32(-1e9), self.p["distance"][_DISTANCE])
-        scores -= scores.max(axis=2, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=2, keepdims=True)
-        return scores, x[:, STRIDE - 1:] + scores @ v
-
-    def _step(self, seen: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+                  "classes": draw(WIDTH, CLASSES), "class_bias": np.zeros(CLASSES, np.float32),
+                  "members": draw(CLASSES, WIDTH, MEMBERS),
+                  "member_bias": np.zeros((CLASSES, MEMBERS), np.float32)}
+
+    def _attend(self, late, q, k, v):
+        weights = q @ k.transpose(0, 2, 1)
+        weights += np.where(_FUTURE, np.float32(-1e9), self.p["distance"][_DISTANCE])
+        weights -= weights.max(axis=2, keepdims=True)
+        np.exp(weights, out=weights)
+        weights /= weights.sum(axis=2, keepdims=True)
+        return weights, late + weights @ v
+
+    def _by_class(self, targets: np.ndarray):
+        """Class, place in it, and the positions of each class that occurs."""
+        group, member = np.divmod(targets - 1, MEMBERS)
+        order = np.argsort(group, kind="stable")
+        ends = np.cumsum(np.bincount(group, minlength=CLASSES))
+        return group, member, [(c, order[a:b]) for c, (a, b) in
+                               enumerate(zip(np.r_[0, ends[:-1]], ends)) if b > a]
+
+    def _gradient(self, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean cross-entropy over the windows' new symbols."""
         p = self.p
-        x = p["embed"][seen]
+        x = p["embed"][rows[:, :-1]]
         late = x[:, STRIDE - 1:]
         q, k, v = late @ p["query"], x @ p["key"], x @ p["value"]
-        a, h = self._attend(x, q, k, v)
-        logits = h @ p["out"] + p["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
-        wrong = np.exp(logits)
-        wrong /= wrong.sum(axis=2, keepdims=True)
-        np.put_along_axis(wrong, target[..., None],
-                          np.take_along_axis(wrong, target[..., None], 2) - 1, 2)
-        wrong /= target.size
-        dh = wrong @ p["out"].T
+        a, hidden = self._attend(late, q, k, v)
+        h = hidden.reshape(-1, WIDTH)
+        group, member, places = self._by_class(rows[:, STRIDE:].ravel())
+        wrong = np.exp(_normalised(h @ p["classes"] + p["class_bias"]))
+        wrong[np.arange(len(h)), group] -= 1
+        wrong /= len(h)
+        slope = {"classes": h.T @ wrong, "class_bias": wrong.sum(axis=0),
+                 "members": np.zeros_like(p["members"]),
+                 "member_bias": np.zeros_like(p["member_bias"])}
+        dh = wrong @ p["classes"].T
+        for c, at in places:
+            wrong = np.exp(_normalised(h[at] @ p["members"][c] + p["member_bias"][c]))
+            wrong[np.arange(len(at)), member[at]] -= 1
+            wrong /= len(h)
+            slope["members"][c] = h[at].T @ wrong
+            slope["member_bias"][c] = wrong.sum(axis=0)
+            dh[at] += wrong @ p["members"][c].T
+        dh = dh.reshape(hidden.shape)
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (a * da).sum(axis=2, keepdims=True))
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         dx = dk @ p["key"].T + dv @ p["value"].T
         dx[:, STRIDE - 1:] += dh + dq @ p["query"].T
-        embed = np.zeros_like(p["embed"])
-        np.add.at(embed, seen, dx)
-
-        def outer(left, right):
-            return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
-
-        return {"embed": embed, "query": outer(late, dq), "key": outer(x, dk),
-                "value": outer(x, dv), "out": outer(h, wrong), "bias": wrong.sum(axis=(0, 1)),
-                "distance": np.bincount(_DISTANCE[~_FUTURE], ds.sum(axis=0)[~_FUTURE],
-                                        2 * STRIDE - 1)}
-
-    def train(self, rows: np.ndarray, groups: np.ndarray, steps: int = 500, batch: int = 256,
-              rate: float = 0.01) -> AttentionModel:
-        """Adam over random batches of ``windows`` and the classes of their new symbols."""
+        slope["embed"] = np.zeros_like(p["embed"])
+        np.add.at(slope["embed"], rows[:, :-1], dx)
+        for name, left, right in (("query", late, dq), ("key", x, dk), ("value", x, dv)):
+            slope[name] = left.reshape(-1, WIDTH).T @ right.reshape(-1, WIDTH)
+        slope["distance"] = np.bincount(_DISTANCE[~_FUTURE], ds.sum(axis=0)[~_FUTURE],
+                                        2 * STRIDE - 1)
+        return slope
+
+    def train(self, rows: np.ndarray, steps: int = 800, batch: int = 256,
+              rate: float = 0.02) -> AttentionModel:
+        """Adam over random batches of ``windows``; without any, the model stays as drawn."""
         rng = np.random.default_rng(1)
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
         for step in range(1, steps + 1 if len(rows) else 1):
-            pick = rng.integers(0, len(rows), batch)
-            slope = self._step(rows[pick, :-1], groups[pick])
             pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-            for k, g in slope.items():
+            for k, g in self._gradient(rows[rng.integers(0, len(rows), batch)]).items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
                 self.p[k] = (self.p[k] - pace * (first[k] / (1 - 0.9**step)) / (
                     np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
         return self
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Queries, keys and values by symbol."""
-        return tuple(self.p["embed"] @ self.p[k] for k in ("query", "key", "value"))
-
-    def log_probabilities(self, tables, rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each window's new classes."""
-        out = np.empty(groups.shape, np.float32)
-        queries, keys, values = tables
-        for i in range(0, len(rows), 1024):
-            seen = rows[i:i + 1024, :-1]
-            _, h = self._attend(self.p["embed"][seen], queries[seen[:, STRIDE - 1:]], keys[seen],
-                                values[seen])
-            logits = h.reshape(-1, WIDTH) @ self.p["out"] + self.p["bias"]
-            target = logits[np.arange(len(logits)), groups[i:i + 1024].ravel()]
-            top = logits.max(axis=1, keepdims=True)
-            logits -= top
-            total = np.log(np.exp(logits, out=logits).sum(axis=1)) + top[:, 0]
-            out[i:i + 1024] = (target - total).reshape(-1, STRIDE)
-        return out
+    def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
+        """Natural log-probability of every window's new symbols, row by row."""
+        queries, keys, values = (self.p["embed"] @ self.p[k] for k in ("query", "key", "value"))
+        out = [np.zeros(0, np.float32)]
+        for i in range(0, len(rows), 512):
+            part = rows[i:i + 512]
+            seen = part[:, :-1]
+            late = seen[:, STRIDE - 1:]
+            _, h = self._attend(self.p["embed"][late], queries[late], keys[seen], values[seen])
+            h = h.reshape(-1, WIDTH)
+            group, member, places = self._by_class(part[:, STRIDE:].ravel())
+            logs = _normalised(h @ self.p["classes"] + self.p["class_bias"])[
+                np.arange(len(h)), group]
+            for c, at in places:
+                logs[at] += _normalised(h[at] @ self.p["members"][c] + self.p["member_bias"][c])[
+                    np.arange(len(at)), member[at]]
+            out.append(logs)
+        return np.concatenate(out)

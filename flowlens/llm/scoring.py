@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.attention import STRIDE, Alphabet, AttentionModel, blocks, windows
+from flowlens.llm.attention import STRIDE, Alphabet, AttentionModel, windows
 from flowlens.llm.subwords import WordCache, byte_level_encoding, read_file
 from flowlens.llm.tables import saved
 
@@ -93,7 +93,7 @@ def subword_alphabet(counts: DataFrame, vocabulary) -> Alphabet:
 
 
 def train_model(docs: DataFrame, alphabet: Alphabet, vocabulary, sample: int = 3000,
-                per_text: int = 60) -> AttentionModel:
+                per_text: int = 90) -> AttentionModel:
     """Train on the first windows of about ``sample`` documents.
 
     A long document gives ``per_text`` windows. Which documents are drawn
@@ -109,13 +109,11 @@ def train_model(docs: DataFrame, alphabet: Alphabet, vocabulary, sample: int = 3
         return pd.Series([[i for word in words_of(t or "")[:STRIDE * per_text]
                            for i in _ids(encoding, word)][:STRIDE * per_text] for t in texts])
 
-    rows, groups = [np.zeros((0, 2 * STRIDE), np.int64)], [np.zeros((0, STRIDE), np.int64)]
+    rows = [np.zeros((0, 2 * STRIDE), np.int64)]
     for row in drawn.select("doc_id", ids_of("text").alias("ids")).orderBy("doc_id").collect():
         ids = np.array([*row["ids"], len(alphabet.symbol) - 1], np.int64)
-        ids = ids[:len(ids) // STRIDE * STRIDE]
-        rows.append(windows(alphabet.symbol[ids]))
-        groups.append(blocks(alphabet.group[ids]))
-    return AttentionModel().train(np.vstack(rows), np.vstack(groups))
+        rows.append(windows(alphabet.symbol[ids[:len(ids) // STRIDE * STRIDE]]))
+    return AttentionModel().train(np.vstack(rows))
 
 
 def score_documents(docs: DataFrame, in_training: Column,
@@ -152,7 +150,6 @@ def score_documents(docs: DataFrame, in_training: Column,
     def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = _coder(vocabulary.value)[1]
         known, logs, alphabet, model = shared.value
-        tables = model.tables()
         end = len(alphabet.symbol) - 1
         row = TaskContext.get().partitionId() << 40
         end_ids = np.array([end], "<i4").tobytes()
@@ -169,14 +166,13 @@ def score_documents(docs: DataFrame, in_training: Column,
                                 float(logs[place[hit]].sum()), own[~hit]))
                     ids.append(np.frombuffer(b"".join([i for _, i in found] + [end_ids]), "<i4"))
                     row += 1
-                classes = model.log_probabilities(
-                    tables, np.vstack([windows(alphabet.symbol[i]) for i in ids]),
-                    np.vstack([blocks(alphabet.group[i]) for i in ids])).reshape(-1)
+                logs_of = model.log_probabilities(
+                    np.vstack([windows(alphabet.symbol[i]) for i in ids]))
                 frame = pd.DataFrame(out, columns=PART_COLUMNS[:-1])
                 frame["doc_id"] = frame["doc_id"].astype("Int64")
                 starts = np.cumsum([0] + [-(-len(i) // STRIDE) * STRIDE for i in ids])
                 frame["score"] = [
-                    float(classes[s:s + len(i)].sum(dtype=np.float64) + alphabet.within[i].sum())
+                    float(logs_of[s:s + len(i)].sum(dtype=np.float64) + alphabet.within[i].sum())
                     / np.log(10) for s, i in zip(starts, ids)]
                 yield frame
 
