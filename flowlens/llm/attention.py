@@ -141,8 +141,11 @@ class AttentionModel:
         return slope
 
     def train(self, rows: np.ndarray, steps: int = 800, batch: int = 256,
-              rate: float = 0.02) -> AttentionModel:
-        """Adam over random batches of ``windows``; without any, the model stays as drawn."""
+              rate: float = 0.02, decay: float = 0.05) -> AttentionModel:
+        """Adam with weight decay over random batches of ``windows``.
+
+        Without windows the model stays as drawn.
+        """
         rng = np.random.default_rng(1)
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
@@ -151,7 +154,7 @@ class AttentionModel:
             for k, g in self._gradient(rows[rng.integers(0, len(rows), batch)]).items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
-                self.p[k] = (self.p[k] - pace * (first[k] / (1 - 0.9**step)) / (
+                self.p[k] = (self.p[k] * (1 - pace * decay) - pace * (first[k] / (1 - 0.9**step)) / (
                     np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
         return self
 
