@@ -23,6 +23,9 @@ BANDS = 16
 #: What stands before a text; symbols count from 1.
 START = 0
 
+#: Scores are cut off here, so that their exponentials sum up within 32-bit floats.
+LARGEST = np.float32(60)
+
 _AHEAD = np.arange(STRIDE)[:, None] + STRIDE - 1 - np.arange(2 * STRIDE - 1)[None, :]
 _DISTANCE, _FUTURE = np.maximum(_AHEAD, 0), _AHEAD < 0
 
@@ -71,6 +74,14 @@ def _normalised(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of the chosen column of each row; overwrites ``logits``."""
+    np.minimum(logits, LARGEST, out=logits)
+    own = logits[np.arange(len(logits)), chosen]
+    np.exp(logits, out=logits)
+    return own - np.log(logits @ np.ones(logits.shape[1], np.float32))
+
+
 class AttentionModel:
     """Parameters of the model and their training."""
 
@@ -161,18 +172,23 @@ class AttentionModel:
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """Natural log-probability of every window's new symbols, row by row."""
         queries, keys, values = (self.p["embed"] @ self.p[k] for k in ("query", "key", "value"))
+        distance = np.where(_FUTURE, np.float32(-1e9), self.p["distance"][_DISTANCE])
         out = [np.zeros(0, np.float32)]
         for i in range(0, len(rows), 512):
             part = rows[i:i + 512]
             seen = part[:, :-1]
             late = seen[:, STRIDE - 1:]
-            _, h = self._attend(self.p["embed"][late], queries[late], keys[seen], values[seen])
+            weights = queries[late] @ keys[seen].transpose(0, 2, 1)
+            weights += distance
+            np.exp(np.minimum(weights, LARGEST, out=weights), out=weights)
+            h = weights @ values[seen]
+            h /= weights @ np.ones((2 * STRIDE - 1, 1), np.float32)
+            h += self.p["embed"][late]
             h = h.reshape(-1, WIDTH)
             group, member, places = self._by_class(part[:, STRIDE:].ravel())
-            logs = _normalised(h @ self.p["classes"] + self.p["class_bias"])[
-                np.arange(len(h)), group]
+            logs = _log_share(h @ self.p["classes"] + self.p["class_bias"], group)
             for c, at in places:
-                logs[at] += _normalised(h[at] @ self.p["members"][c] + self.p["member_bias"][c])[
-                    np.arange(len(at)), member[at]]
+                logs[at] += _log_share(h[at] @ self.p["members"][c] + self.p["member_bias"][c],
+                                       member[at])
             out.append(logs)
         return np.concatenate(out)

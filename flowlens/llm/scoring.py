@@ -20,7 +20,7 @@ from flowlens.llm.tables import saved
 
 #: Most frequent words whose counts every task holds (16 bytes each); the
 #: counts of all other words are joined.
-COMMON_WORDS = 200_000
+COMMON_WORDS = 100_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
 #: Stands for the end of a text among the words.
@@ -139,13 +139,14 @@ def score_documents(docs: DataFrame, in_training: Column,
     counts = saved(count_words(training), "word-counts")
     n_total, n_distinct = [int(n or 0) for n in
                            counts.agg(F.sum("c"), F.count("*")).first()]
-    common = counts.orderBy(F.desc("c"), "word").limit(COMMON_WORDS).toPandas()
-    hashes = np.array([word_hash(bytes(w)) for w in common["word"]], np.int64)
+    common = (counts.orderBy(F.desc("c"), "word").limit(COMMON_WORDS)
+              .select(F.xxhash64("word").alias("hash"), "c").toArrow())
+    hashes, common_counts = (common[name].to_numpy() for name in ("hash", "c"))
     order = np.argsort(hashes)
     alphabet = subword_alphabet(counts, vocabulary)
     model = train_model(training, alphabet, vocabulary)
     shared = spark.sparkContext.broadcast(
-        (hashes[order], np.log10(common["c"].to_numpy(np.float64)[order] + 1), alphabet, model))
+        (hashes[order], np.log10(common_counts[order] + 1.0), alphabet, model))
 
     def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = _coder(vocabulary.value)[1]
