@@ -6,55 +6,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
-
-
 def encode_json(fields) -> Column:
     """A JSON object holding the named columns, keys in the given order."""
     return F.to_json(F.struct(*[F.col(f) for f in fields]))
 
 
-def _schema(fields) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+def _schema(fields) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
 
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-            "allowSingleQuotes": "true"}
+def _parsed(text: Column, fields) -> Column:
+    """The objects in a text. Inside brackets, anything after an object is an error."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _schema(fields),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
 
 
-def _usable(text: Column, parsed: Column) -> Column:
-    return F.is_valid_utf8(text) & parsed[_CORRUPT].isNull() & text.rlike(r"\}\s*$")
+def _field(text: Column, parsed: Column, name: str) -> Column:
+    """A field of the one object in a valid text.
+
+    The parser rewrites numbers (60.50 becomes 60.5); a number's own text is
+    taken from the message where it has the same value.
+    """
+    value = F.get(parsed, F.lit(0))[name]
+    written = F.regexp_extract(text, rf"""["']{name}["']\s*:\s*(-?\d[\d.eE+-]*)""", 1)
+    number = written.try_cast("double")
+    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 1),
+                  F.when(number == value.try_cast("double"), written).otherwise(value))
 
 
 def decode_json_fields(df: DataFrame, fields, value: str = "value", keep=()) -> DataFrame:
     """Decode the JSON bytes in column ``value`` into one text column per field.
 
-    Same rules as ``decode_json``. The text, the parse and the validity flag
-    are computed in successive projections, so each message is parsed once
-    however many fields are read from it. ``keep`` lists columns carried
-    along.
+    ``value`` is UTF-8 JSON. A number is kept as its text, a missing key gives
+    NULL and extra keys are ignored. When the bytes are not valid UTF-8 or are
+    not exactly one complete JSON object, every field is NULL; nothing
+    readable before a truncation leaks through. Single-quoted names and
+    strings are accepted. ``keep`` lists columns carried along. The text is
+    parsed in a projection of its own, once for all fields.
     """
     keep = list(keep)
     texts = df.select(*keep, F.col(value).cast("string").alias("_text"))
-    parsed = texts.select(*keep, "_text",
-                          F.from_json("_text", _schema(fields), _OPTIONS).alias("_parsed"))
-    flagged = parsed.select(*keep, _usable(F.col("_text"), F.col("_parsed")).alias("_usable"),
-                            "_parsed")
-    return flagged.select(*keep, *[F.when(F.col("_usable"), F.col(f"_parsed.{f}")).alias(f)
-                                   for f in fields])
-
-
-def decode_json(value, fields) -> Column:
-    """Parse message bytes into a struct of string fields.
-
-    ``value`` is UTF-8 JSON bytes (or text). A number is kept as its text, a
-    missing key gives NULL and extra keys are ignored. When the bytes are not
-    valid UTF-8 or are not one complete JSON object, every field is NULL;
-    nothing readable before a truncation leaks through. Single-quoted names
-    and strings are accepted.
-    """
-    text = value.cast("string") if isinstance(value, Column) else F.col(value).cast("string")
-    parsed = F.from_json(text, _schema(fields), _OPTIONS)
-    usable = _usable(text, parsed)
-    return F.struct(*[F.when(usable, parsed[f]).alias(f) for f in fields])
+    parsed = texts.select(*keep, "_text", _parsed(F.col("_text"), fields).alias("_parsed"))
+    return parsed.select(*keep, *[_field(F.col("_text"), F.col("_parsed"), f).alias(f)
+                                  for f in fields])

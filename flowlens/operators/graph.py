@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.session import capped_shuffle_partitions, scratch_path
+from flowlens.session import scratch_path
 
 
 def _normalise(pairs: DataFrame) -> DataFrame:
@@ -68,21 +68,20 @@ def connected_components(edges: DataFrame, src: str, dst: str,
         df.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    with capped_shuffle_partitions(spark):
-        current = saved(_normalise(present), "edges")
-        size = current.count()
-        for step in range(1, max_rounds + 1):
-            large = _large_star(current).persist(StorageLevel.MEMORY_AND_DISK)
-            nxt = saved(_small_star(large), f"round-{step:04d}")
-            large.unpersist()
-            nxt_size = nxt.count()
-            unchanged = (nxt_size == size
-                         and nxt.join(current, ["lo", "hi"], "left_anti").isEmpty())
-            current, size = nxt, nxt_size
-            if unchanged:
-                break
-        else:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    current = saved(_normalise(present), "edges")
+    size = current.count()
+    for step in range(1, max_rounds + 1):
+        large = _large_star(current).persist(StorageLevel.MEMORY_AND_DISK)
+        nxt = saved(_small_star(large), f"round-{step:04d}")
+        large.unpersist()
+        nxt_size = nxt.count()
+        unchanged = (nxt_size == size
+                     and nxt.join(current, ["lo", "hi"], "left_anti").isEmpty())
+        current, size = nxt, nxt_size
+        if unchanged:
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     centre = current.groupBy(F.col("hi").alias("vertex")).agg(F.min("lo").alias("component"))
     labelled = vertices.join(centre, "vertex", "left")
     return labelled.select("vertex", F.coalesce("component", "vertex").alias("component"))

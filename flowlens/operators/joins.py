@@ -1,47 +1,21 @@
-"""Joins of a large table with a derived, usually small, table."""
+"""Joins that match NULL keys with each other."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.session import capped_shuffle_partitions
 
-# Rows up to which the small side of a join is broadcast. Beyond it the join
-# falls back to a shuffle join, where adaptive execution splits skewed keys.
-MAX_BROADCAST_ROWS = 200_000
+def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys``, NULL keys matching each other.
 
-
-def join_checked(big: DataFrame, small: DataFrame, keys, how: str = "inner",
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small`` on ``keys``, NULL keys matching each other.
-
-    ``small`` is cached and counted. When it holds at most
-    ``max_broadcast_rows`` rows it is broadcast from that cache, so ``big``
-    is never shuffled; the cache is bounded by the same limit and is
-    recomputed from lineage if an executor is lost. A larger ``small`` is
-    released and the join shuffles both sides, with adaptive execution
-    splitting skewed keys. Columns of ``small`` other than the keys are
-    appended.
+    Columns of ``right`` other than the keys are appended. Spark picks the
+    join by the sides' sizes in bytes, and splits skewed keys at run time.
     """
-    # A cached plan keeps the partitioning it is planned with; adaptive
-    # execution does not coalesce it, so the cache is planned under the cap.
-    with capped_shuffle_partitions(small.sparkSession):
-        cached = small.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = cached.count()
-    if rows <= max_broadcast_rows:
-        small = cached
-    else:
-        cached.unpersist()
     aliases = {k: f"__key_{i}" for i, k in enumerate(keys)}
-    right = small.select(
-        *[F.col(k).alias(a) for k, a in aliases.items()],
-        *[c for c in small.columns if c not in aliases])
-    if rows <= max_broadcast_rows:
-        right = F.broadcast(right)
-    cond = reduce(lambda a, b: a & b,
-                  [big[k].eqNullSafe(right[a]) for k, a in aliases.items()])
-    return big.join(right, cond, how).drop(*aliases.values())
+    other = right.select(*[F.col(k).alias(a) for k, a in aliases.items()],
+                         *[c for c in right.columns if c not in aliases])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(other[a]) for k, a in aliases.items()])
+    return left.join(other, cond, how).drop(*aliases.values())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.operators.joins import join_checked
+from flowlens.operators.joins import null_safe_join
 from flowlens.session import scratch_path
 
 
@@ -81,7 +81,7 @@ def top_with_ties(df: DataFrame, keys, value, cols) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
     rows = df.withColumn("_value", v)
     best = rows.groupBy(*keys).agg(F.max("_value").alias("_best"))
-    joined = join_checked(rows, best, keys)
+    joined = null_safe_join(rows, best, keys)
     keep = (F.col("_value") == F.col("_best")) | F.col("_best").isNull()
     return joined.where(keep).select(*cols)
 
@@ -93,7 +93,7 @@ def with_group_stats(df: DataFrame, keys, **aggs: Column) -> DataFrame:
     computed with map-side combining and joined back on the group key.
     """
     stats = df.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
-    return join_checked(df, stats, keys)
+    return null_safe_join(df, stats, keys)
 
 
 def top_n(df: DataFrame, order, n: int) -> DataFrame:
@@ -118,9 +118,12 @@ def sorted_repeat(summary: DataFrame, count: str, order, cols,
                       *[F.col(c) for c in cols], n.alias("_n"),
                       F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk")))
     size = F.least(F.lit(chunk_rows).cast("long"), F.col("_n") - F.col("_chunk") * chunk_rows)
-    ordered = chunks.orderBy(
-        *[Order(f"_o{i}", o.descending, o.nulls_last).sort() for i, o in enumerate(order)],
-        F.col("_chunk").asc())
+    place = [*[Order(f"_o{i}", o.descending, o.nulls_last).sort() for i, o in enumerate(order)],
+             F.col("_chunk").asc()]
+    # Chunk rows are tiny before they expand; an explicit partition count
+    # keeps adaptive execution from merging them into one task.
+    tasks = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = chunks.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
     copies = F.explode(F.array_repeat(F.lit(True), size.cast("int")))
     return ordered.select(*[F.col(c) for c in cols], copies.alias("_copy")).select(*cols)
 
@@ -158,7 +161,7 @@ def dense_rank_desc(df: DataFrame, keys, value: str, rank: str = "rank",
         F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds")
     ).write.parquet(bounds_path)
     bounds = df.sparkSession.read.parquet(bounds_path)
-    bucketed = join_checked(distinct, bounds, gk).withColumn(
+    bucketed = null_safe_join(distinct, bounds, gk).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b > F.col("_v")))).drop("_bounds")
     local = bucketed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*gk, "_bucket").orderBy(F.col("_v").desc())))
@@ -166,13 +169,13 @@ def dense_rank_desc(df: DataFrame, keys, value: str, rank: str = "rank",
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_count").over(
         Window.partitionBy(*gk).orderBy("_bucket")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranks = join_checked(local, offsets.select(*gk, "_bucket", "_offset"), [*gk, "_bucket"]) \
+    ranks = null_safe_join(local, offsets.select(*gk, "_bucket", "_offset"), [*gk, "_bucket"]) \
         .select(*gk, "_v", (F.col("_offset") + F.col("_local")).alias("_rank"))
     totals = counts.groupBy(*gk).agg(F.sum("_count").alias("_distinct"))
     renamed = df.select("*", *[F.col(k).alias(g) for k, g in zip(keys, gk)],
                         F.col(value).alias("_v"))
-    with_total = join_checked(renamed, totals, gk, how="left")
-    out = join_checked(with_total, ranks, [*gk, "_v"], how="left")
+    with_total = null_safe_join(renamed, totals, gk, how="left")
+    out = null_safe_join(with_total, ranks, [*gk, "_v"], how="left")
     final_rank = F.when(F.col(value).isNull(), F.coalesce(F.col("_distinct"), F.lit(0)) + 1) \
         .otherwise(F.col("_rank"))
     return out.select(*df.columns, final_rank.cast("int").alias(rank))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,21 +46,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-@contextmanager
-def capped_shuffle_partitions(spark: SparkSession):
-    """Use at most two shuffle partitions per core inside the block.
-
-    For work that runs many small jobs in a row (iterations, replays) more
-    partitions than about twice the cores only add per-task overhead. On a
-    large cluster the cap is rarely below the session's own setting, which
-    is restored on exit.
-    """
-    key = "spark.sql.shuffle.partitions"
-    current = spark.conf.get(key)
-    spark.conf.set(key, str(min(int(current), 2 * spark.sparkContext.defaultParallelism)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, current)

@@ -2,37 +2,57 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.schemas import FLOW_TYPES
 
 
+#: Cells may hold the separator, and quotes written twice; a backslash is plain text.
+CSV_OPTIONS = {"header": True, "inferSchema": False, "mode": "PERMISSIVE", "escape": '"'}
+
+
+def _files_by_header(spark: SparkSession, path: str, names) -> list[list[str]]:
+    """The files below ``path``, grouped by their header line.
+
+    A header is the line that holds most of ``names``; no data line does. One
+    pass over the text finds it in every file, and one row per file comes back.
+    """
+    held = sum(F.col("value").contains(name).cast("int") for name in names)
+    headers = (spark.read.text(path).where(held > len(names) / 2)
+               .select("value", F.col("_metadata.file_path").alias("file")).distinct()
+               .groupBy("value").agg(F.sort_array(F.collect_set("file")).alias("files")))
+    return [row.files for row in headers.orderBy("value").collect()]
+
+
 def read_flow_csv(spark: SparkSession, path: str, types: dict | None = None,
                   keep_unknown: bool = False) -> DataFrame:
-    """Read a headed flow CSV, binding columns by header name.
-
-    Column order in the file is free: every cell is read as text under its
-    header's name and then cast to the declared type. A cell that is empty
-    or does not parse gives NULL, never an error, and no row is dropped.
-    Strings are kept as written. Only the declared columns are returned, in
-    the declared order; with ``keep_unknown`` columns the file has beyond
-    them follow as text. No schema is passed to the reader, because an
-    explicit schema binds CSV columns by position.
+    """Read headed flow CSVs, binding columns by header name.
+
+    Column order is free and may differ between files: every cell is read as
+    text under its own file's header and then cast to the declared type. A
+    cell that is empty or does not parse gives NULL, never an error, and no
+    row is dropped. Strings are kept as written. Only the declared columns are
+    returned, in the declared order; with ``keep_unknown`` columns that files
+    have beyond them follow as text. No schema is passed to the reader,
+    because an explicit schema binds CSV columns by position.
     """
     types = FLOW_TYPES if types is None else types
-    text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("mode", "PERMISSIVE").csv(path))
-    present = set(text.columns)
-    extra = [F.col(c) for c in text.columns if c not in types] if keep_unknown else []
-    return text.select(*[
-        (F.col(name).try_cast(kind) if name in present else F.lit(None).cast(kind)).alias(name)
-        for name, kind in types.items()], *extra)
 
+    def bound(files) -> DataFrame:
+        text = spark.read.options(**CSV_OPTIONS).csv(files)
+        present = set(text.columns)
+        extra = [F.col(c) for c in text.columns if c not in types] if keep_unknown else []
+        return text.select(*[
+            (F.col(name).try_cast(kind) if name in present else F.lit(None).cast(kind)).alias(name)
+            for name, kind in types.items()], *extra)
 
-def read_flows(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flow export stored as Parquet."""
-    return spark.read.parquet(path)
+    groups = _files_by_header(spark, path, list(types))
+    if len(groups) < 2:
+        return bound(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(bound, groups))
 
 
 def csv_scan(spark: SparkSession, path: str, types: dict | None = None) -> DataFrame:
@@ -44,4 +64,4 @@ def csv_scan(spark: SparkSession, path: str, types: dict | None = None) -> DataF
     """
     if types is not None:
         return read_flow_csv(spark, path, types)
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.options(**CSV_OPTIONS | {"inferSchema": True}).csv(path)

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.plans.messages import decode_messages, heavy_sources
+from flowlens.plans.messages import decode_messages
 from flowlens.plans.packets import packet_messages
 from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
-from flowlens.session import capped_shuffle_partitions, pin_utc, scratch_path
+from flowlens.session import pin_utc, scratch_path
 from flowlens.sources.topics import publish, topic_stream
 from flowlens.streaming import consumers
 from flowlens.streaming.join import endpoint_join, endpoint_join_bounded
@@ -24,29 +24,30 @@ from flowlens.streaming.sinks import (
     UpdateLog, settle, settle_distinct, start_append_files, start_update_log,
 )
 
-TOPIC_FILE = "topic_messages.parquet"
+TOPIC_TABLE = "topic_messages.parquet"
 
 
-def replay_partitions(spark: SparkSession):
-    """Start stream queries with at most two state partitions per core.
+def archived_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """One topic of the archived table as a stream; the table is a file or a folder.
 
-    Stream state keeps the partition count in force when a query first
-    starts, and a finite replay gains nothing from more state partitions
-    than about twice the cores, only per-partition overhead.
+    A missing table raises, as a stream over nothing would end without rows.
     """
-    return capped_shuffle_partitions(spark)
+    path = f"{data_dir}/{TOPIC_TABLE}"
+    spark.read.parquet(path)
+    # A stream takes a single file only by a pattern; this one matches the table alone.
+    return topic_stream(spark, topics=topic, path=f"{path[:-1]}[{path[-1]}]")
 
 
 def source_messages(spark: SparkSession, data_dir: str, received: bool = False) -> DataFrame:
     """Decoded source-topic stream replayed from the archived topic table."""
-    stream = topic_stream(spark, topics=SOURCE_TOPIC, path=data_dir, file_glob=TOPIC_FILE)
+    stream = archived_topic(spark, data_dir, SOURCE_TOPIC)
     return decode_messages(stream, "src", keep=("msg_partition", "msg_offset", "msg_ts"),
                            received=received)
 
 
 def destination_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded destination-topic stream, from the first archived message."""
-    stream = topic_stream(spark, topics=DESTINATION_TOPIC, path=data_dir, file_glob=TOPIC_FILE)
+    stream = archived_topic(spark, data_dir, DESTINATION_TOPIC)
     return decode_messages(stream, "dst", keep=("msg_partition", "msg_offset", "msg_ts"))
 
 
@@ -54,8 +55,7 @@ def run_update_log(spark: SparkSession, name: str, aggregate: DataFrame) -> Data
     """Run an aggregate to the end of its input; return its update log."""
     run = scratch_path(spark, name)
     log = UpdateLog(path=f"{run}/log")
-    with replay_partitions(spark):
-        query = start_update_log(aggregate, log, f"{run}/checkpoint")
+    query = start_update_log(aggregate, log, f"{run}/checkpoint")
     query.awaitTermination()
     return log.read(spark, aggregate.schema)
 
@@ -63,8 +63,7 @@ def run_update_log(spark: SparkSession, name: str, aggregate: DataFrame) -> Data
 def run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
     """Run an append-mode stream to the end of its input; return its rows."""
     run = scratch_path(spark, name)
-    with replay_partitions(spark):
-        query = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
+    query = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
     try:
         return spark.read.schema(stream.schema).parquet(f"{run}/out")
@@ -157,23 +156,13 @@ def stream_protocols_distinct(spark, data_dir):
         .select("start", "end", "distinct_protocols")
 
 
-def hot_addresses(spark: SparkSession, data_dir: str, share: float = 0.01) -> list[str]:
-    """Source addresses with at least ``share`` of the archived source topic.
-
-    At most ``1 / share`` addresses, so the list is small by construction.
-    """
-    heavy = heavy_sources(spark.read.parquet(f"{data_dir}/{TOPIC_FILE}"), share)
-    return [r.src_ip for r in heavy.select("src_ip").collect()]
-
-
 def stream_endpoint_join(spark, data_dir):
     """Every source/destination message pair on one address, over all history.
 
-    The busiest source addresses of the archive are salted across tasks.
+    Every address is spread over a grid of tasks.
     """
     pin_utc(spark)
-    pairs = endpoint_join(source_messages(spark, data_dir), destination_messages(spark, data_dir),
-                          hot=hot_addresses(spark, data_dir))
+    pairs = endpoint_join(source_messages(spark, data_dir), destination_messages(spark, data_dir))
     return run_append(spark, "endpoint-join", pairs)
 
 
@@ -181,8 +170,7 @@ def stream_endpoint_join_bounded(spark, data_dir, bound: str = "10 seconds"):
     """Pairs on one address sent at most ``bound`` apart, with bounded state."""
     pin_utc(spark)
     pairs = endpoint_join_bounded(source_messages(spark, data_dir),
-                                  destination_messages(spark, data_dir), bound=bound,
-                                  hot=hot_addresses(spark, data_dir))
+                                  destination_messages(spark, data_dir), bound=bound)
     return run_append(spark, "endpoint-join-bounded", pairs)
 
 
@@ -220,11 +208,10 @@ def stream_run(spark, data_dir, seconds: int = 60):
     summary = []
     for name, stream, mode in jobs:
         run = scratch_path(spark, name)
-        with replay_partitions(spark):
-            if mode == "update":
-                q = start_update_log(stream, UpdateLog(path=f"{run}/log"), f"{run}/checkpoint")
-            else:
-                q = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
+        if mode == "update":
+            q = start_update_log(stream, UpdateLog(path=f"{run}/log"), f"{run}/checkpoint")
+        else:
+            q = start_append_files(stream, f"{run}/out", f"{run}/checkpoint")
         finished = q.awaitTermination(seconds)
         if not finished:
             q.stop()

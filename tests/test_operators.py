@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowlens.operators import (
-    Order, connected_components, dense_rank_desc, join_checked, sorted_repeat, top_one,
+    Order, connected_components, dense_rank_desc, null_safe_join, sorted_repeat, top_one,
     top_with_ties,
 )
 from tests.oracle import normalise
@@ -67,11 +67,10 @@ def test_sorted_repeat_counts_and_order(spark):
     assert out == ["c"] * 2 + ["b"] * 250 + ["a"] * 5
 
 
-@pytest.mark.parametrize("limit", [0, 10])
-def test_join_checked_is_null_safe_either_way(spark, limit):
+def test_null_safe_join_matches_null_keys(spark):
     big = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "k string, x int")
     small = spark.createDataFrame([(None, 10), ("a", 20)], "k string, y int")
-    got = join_checked(big, small, ["k"], max_broadcast_rows=limit)
+    got = null_safe_join(big, small, ["k"])
     assert sorted((r.x, r.y) for r in got.collect()) == [(1, 10), (2, 20)]
 
 

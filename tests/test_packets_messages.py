@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens import jobs
+from flowlens.functions import decode_json_fields
 from flowlens.plans import messages, packets
 from tests.oracle import assert_same, duck, normalise
 
@@ -176,3 +177,10 @@ def test_window_summary_spread_needs_two_lengths(spark):
                                      "protocol string, length string")
     got = sorted(tuple(r)[2:] for r in packets.capture_window_summary(df).collect())
     assert got == [(1, 0, 0, 0, None), (2, 2, 1, 10, None)]
+
+
+def test_text_after_the_object_voids_a_message_and_numbers_keep_their_text(spark):
+    # Deliberately malformed messages, made up for this test.
+    texts = ['{"a":"x"} {"b":"y"}', '{"a":"x"} junk }', '{"a":60.50}', '{"a":1e3}', '{"a":"x"} ']
+    rows = decode_json_fields(spark.createDataFrame([(t,) for t in texts], "value string"), ["a"])
+    assert [r.a for r in rows.collect()] == [None, None, "60.50", "1e3", "x"]

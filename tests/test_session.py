@@ -1,22 +1,10 @@
-"""Session helpers: UTC pinning, checkpoint folder, partition cap."""
+"""Session helpers: UTC pinning, checkpoint folder."""
 
 from __future__ import annotations
 
 import os
 
-from flowlens.session import capped_shuffle_partitions, checkpoint_root, pin_utc, scratch_path
-
-
-def test_partition_cap_restores_the_setting(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "5000")
-    try:
-        with capped_shuffle_partitions(spark):
-            inside = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        assert inside == min(5000, 2 * spark.sparkContext.defaultParallelism)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+from flowlens.session import checkpoint_root, pin_utc, scratch_path
 
 
 def test_checkpoint_root_is_stable_and_scratch_paths_are_fresh(spark):

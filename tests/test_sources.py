@@ -120,3 +120,13 @@ def test_replace_beside_a_foreign_folder(spark):
     table_replace(df.limit(1), "left_over")
     assert spark.table("left_over").count() == 1
     assert os.path.exists(f"{warehouse}/left_over/part-0.txt")
+
+
+def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
+    # Made-up cells with doubled quotes, a separator and a trailing backslash.
+    (tmp_path / "a.csv").write_text('src_ip,dst_ip,note\n1.1.1.1,2.2.2.2,"say ""hi"", you"\n')
+    (tmp_path / "b.csv").write_text('note,dst_ip,src_ip\n"ends in \\",4.4.4.4,3.3.3.3\n')
+    rows = read_flow_csv(spark, str(tmp_path),
+                         {"src_ip": "string", "dst_ip": "string", "note": "string"})
+    assert {tuple(r) for r in rows.collect()} == {
+        ("1.1.1.1", "2.2.2.2", 'say "hi", you'), ("3.3.3.3", "4.4.4.4", "ends in \\")}

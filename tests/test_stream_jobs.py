@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from flowlens.plans import messages
 from flowlens.streaming import consumers, join
@@ -52,3 +53,16 @@ def test_replay_decodes_every_valid_packet(spark, data_root):
     data = f"{data_root}/odd"
     assert_same(stream_jobs.capture_replay_decode(spark, data), duck(data),
                 packets.CAPTURE_REPLAY_DECODE_SQL)
+
+
+def test_topic_table_stored_as_part_files_gives_the_same_rows(spark, sf01, tmp_path):
+    table = spark.read.parquet(f"{sf01}/topic_messages.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    parts, whole = [{tuple(r) for r in stream_jobs.stream_tcp_bytes(spark, d).collect()}
+                    for d in (str(tmp_path), sf01)]
+    assert parts == whole and parts
+
+
+def test_missing_topic_table_raises(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        stream_jobs.stream_tcp_bytes(spark, str(tmp_path))

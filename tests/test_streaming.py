@@ -270,8 +270,8 @@ def test_live_consumers_start_and_log_updates(spark):
     assert "Console" in joined.lastProgress["sink"]["description"]
 
 
-@pytest.mark.parametrize("spread,hot", [(1, None), (8, None), (4, ["h"]), (4, [])])
-def test_salting_keeps_every_pair_once(spark, spread, hot):
+@pytest.mark.parametrize("grid", [1, 2, 3])
+def test_grid_keeps_every_pair_once(spark, grid):
     import collections
     src_rows = [(0, i, ip, str(i)) for i, ip in enumerate(["h"] * 9 + ["a", "a", None, "b"])]
     dst_rows = [(1, i, ip, str(i)) for i, ip in enumerate(["h"] * 5 + ["a", None, "c"])]
@@ -280,7 +280,7 @@ def test_salting_keeps_every_pair_once(spark, spread, hot):
     dst = spark.createDataFrame(dst_rows, "msg_partition int, msg_offset long, dst_ip string, dst_port string") \
         .selectExpr("*", "'TCP' AS protocol", "'60' AS length")
     got = collections.Counter((r.src_port, r.dst_port) for r in
-                              endpoint_join(src, dst, spread=spread, hot=hot).collect())
+                              endpoint_join(src, dst, grid=grid).collect())
     expected = collections.Counter((s[3], d[3]) for s in src_rows for d in dst_rows
                                    if s[2] is not None and s[2] == d[2])
     assert got == expected
@@ -313,11 +313,8 @@ def test_key_level_distinct_counts_each_address_once(spark):
     assert got == [(0, "TCP", 3), (20, "UDP", 0)]
 
 
-def test_replay_of_an_empty_folder_is_empty(spark):
+def test_replay_of_a_topic_without_messages_is_empty(spark):
     from flowlens.streaming import jobs as stream_jobs
-    empty = tempfile.mkdtemp(prefix="no-topics-")
-    counts = stream_jobs.stream_sources_per_protocol(spark, empty)
-    assert counts.count() == 0 and counts.columns == ["start", "end", "different_src_ip", "protocol"]
     pairs = stream_jobs.run_append(spark, "empty-join",
                                    endpoint_join(_decoded(spark, TopicLog(), "src"),
                                                  _decoded(spark, TopicLog(), "dst")))
