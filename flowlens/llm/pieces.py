@@ -56,31 +56,49 @@ class PieceCoder:
         self.words = WordCache(lambda word: np.array(self.segment(word), "<i4").tobytes())
 
     def segment(self, word: str) -> list[int]:
-        """Best-scoring piece ids of a word, its leading space mark added."""
-        plain = SPACE + word
-        marked = SPACE + word.replace(SPACE, LITERAL).replace(" ", SPACE)
-        best, back = [0.0], [()]
-
-        def reach(end: int) -> None:
-            for at in range(len(best), end + 1):
-                octets = plain[at - 1].encode()
-                best.append(best[at - 1] + BYTE_SCORE * len(octets))
-                back.append((at - 1, [self.byte_ids[b] for b in octets]))
+        """Best-scoring piece ids of a word, its leading space mark added.
 
-        for last, (piece, length, score) in self.automaton.iter(marked):
-            end = last + 1
-            reach(end)
-            total = best[end - length] + score
-            if total > best[end]:
-                best[end] = total
-                back[end] = end - length, [piece]
-        reach(len(marked))
+        Characters fall back to bytes only in words that pieces cannot cover.
+        """
+        marked = SPACE + word.replace(SPACE, LITERAL).replace(" ", SPACE)
+        best = [0.0] + [-math.inf] * len(marked)
+        back: list[tuple[int, list[int]]] = [(0, [])] * len(best)
+        self._relax(marked, best, back)
+        if best[-1] == -math.inf:
+            self._relax(marked, best, back, SPACE + word)
         ids, at = [], len(marked)
         while at:
             at, step = back[at]
             ids += reversed(step)
         return ids[::-1]
 
+    def _relax(self, marked: str, best: list, back: list, plain: str = "") -> None:
+        """Improve the best score up to each position, in one pass over the word.
+
+        With ``plain``, the word's own characters may also be spelt in bytes.
+        """
+        filled = 0
+
+        def spell(end: int) -> None:
+            for at in range(filled, end):
+                octets = plain[at].encode()
+                total = best[at] + BYTE_SCORE * len(octets)
+                if total > best[at + 1]:
+                    best[at + 1] = total
+                    back[at + 1] = at, [self.byte_ids[b] for b in octets]
+
+        for last, (piece, length, score) in self.automaton.iter(marked):
+            if plain and last >= filled:
+                spell(last + 1)
+                filled = last + 1
+            start = last + 1 - length
+            total = best[start] + score
+            if total > best[last + 1]:
+                best[last + 1] = total
+                back[last + 1] = start, [piece]
+        if plain:
+            spell(len(marked))
+
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; words between single spaces are independent."""
         if not text:

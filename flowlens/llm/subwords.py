@@ -21,7 +21,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 class WordCache(dict):
     """Encoded words by word; emptied when it holds ``limit`` words."""
 
-    def __init__(self, encode, limit: int = 400_000):
+    def __init__(self, encode, limit: int = 800_000):
         super().__init__()
         self.encode = encode
         self.limit = limit
