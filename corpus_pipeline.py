@@ -9,7 +9,6 @@ and read back by the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.llm import lines, packing, quality, simhash, substrings
 from flowlens.llm.tables import saved
