@@ -26,6 +26,10 @@ START = 0
 #: Scores are cut off here, so that their exponentials sum up within 32-bit floats.
 LARGEST = np.float32(60)
 
+#: Rows multiplied at once. Larger products start threads of their own in numpy,
+#: which then compete with the other tasks of the machine.
+ROWS = 256
+
 _AHEAD = np.arange(STRIDE)[:, None] + STRIDE - 1 - np.arange(2 * STRIDE - 1)[None, :]
 _DISTANCE, _FUTURE = np.maximum(_AHEAD, 0), _AHEAD < 0
 
@@ -67,6 +71,19 @@ def windows(symbols: np.ndarray) -> np.ndarray:
     return np.hstack([before, rows])
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix`` on the task's own core."""
+    out = np.empty((len(rows), *matrix.shape[1:]), np.float32)
+    for i in range(0, len(rows), ROWS):
+        np.matmul(rows[i:i + ROWS], matrix, out=out[i:i + ROWS])
+    return out
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right`` on the task's own core."""
+    return sum(left[i:i + ROWS].T @ right[i:i + ROWS] for i in range(0, len(left), ROWS))
+
+
 def _normalised(logits: np.ndarray) -> np.ndarray:
     """Log-probabilities along the last axis, in place."""
     logits -= logits.max(axis=-1, keepdims=True)
@@ -79,7 +96,7 @@ def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     np.minimum(logits, LARGEST, out=logits)
     own = logits[np.arange(len(logits)), chosen]
     np.exp(logits, out=logits)
-    return own - np.log(logits @ np.ones(logits.shape[1], np.float32))
+    return own - np.log(_times(logits, np.ones(logits.shape[1], np.float32)))
 
 
 class AttentionModel:
@@ -123,20 +140,21 @@ class AttentionModel:
         a, hidden = self._attend(late, q, k, v)
         h = hidden.reshape(-1, WIDTH)
         group, member, places = self._by_class(rows[:, STRIDE:].ravel())
-        wrong = np.exp(_normalised(h @ p["classes"] + p["class_bias"]))
+        wrong = np.exp(_normalised(_times(h, p["classes"]) + p["class_bias"]))
         wrong[np.arange(len(h)), group] -= 1
         wrong /= len(h)
-        slope = {"classes": h.T @ wrong, "class_bias": wrong.sum(axis=0),
+        slope = {"classes": _summed_products(h, wrong), "class_bias": wrong.sum(axis=0),
                  "members": np.zeros_like(p["members"]),
                  "member_bias": np.zeros_like(p["member_bias"])}
-        dh = wrong @ p["classes"].T
+        dh = _times(wrong, p["classes"].T)
         for c, at in places:
-            wrong = np.exp(_normalised(h[at] @ p["members"][c] + p["member_bias"][c]))
+            own = h[at]
+            wrong = np.exp(_normalised(_times(own, p["members"][c]) + p["member_bias"][c]))
             wrong[np.arange(len(at)), member[at]] -= 1
             wrong /= len(h)
-            slope["members"][c] = h[at].T @ wrong
+            slope["members"][c] = _summed_products(own, wrong)
             slope["member_bias"][c] = wrong.sum(axis=0)
-            dh[at] += wrong @ p["members"][c].T
+            dh[at] += _times(wrong, p["members"][c].T)
         dh = dh.reshape(hidden.shape)
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (a * da).sum(axis=2, keepdims=True))
@@ -146,7 +164,7 @@ class AttentionModel:
         slope["embed"] = np.zeros_like(p["embed"])
         np.add.at(slope["embed"], rows[:, :-1], dx)
         for name, left, right in (("query", late, dq), ("key", x, dk), ("value", x, dv)):
-            slope[name] = left.reshape(-1, WIDTH).T @ right.reshape(-1, WIDTH)
+            slope[name] = _summed_products(left.reshape(-1, WIDTH), right.reshape(-1, WIDTH))
         slope["distance"] = np.bincount(_DISTANCE[~_FUTURE], ds.sum(axis=0)[~_FUTURE],
                                         2 * STRIDE - 1)
         return slope
@@ -186,9 +204,9 @@ class AttentionModel:
             h += self.p["embed"][late]
             h = h.reshape(-1, WIDTH)
             group, member, places = self._by_class(part[:, STRIDE:].ravel())
-            logs = _log_share(h @ self.p["classes"] + self.p["class_bias"], group)
+            logs = _log_share(_times(h, self.p["classes"]) + self.p["class_bias"], group)
             for c, at in places:
-                logs[at] += _log_share(h[at] @ self.p["members"][c] + self.p["member_bias"][c],
-                                       member[at])
+                logs[at] += _log_share(_times(h[at], self.p["members"][c])
+                                       + self.p["member_bias"][c], member[at])
             out.append(logs)
         return np.concatenate(out)
