@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.plans import cleaning, hosts, messages, models, packets, reports
-from flowlens.session import pin_utc
 from flowlens.schemas import EXPORT_TYPES
+from flowlens.session import pin_utc, scratch_path
 from flowlens.sources.catalog import read_table_as, table_replace
 from flowlens.sources.flows import read_flow_csv
-from flowlens.sources.jdbc import jdbc_overwrite, jdbc_read
+from flowlens.sources.jdbc import Database, jdbc_overwrite, jdbc_read
+from flowlens.sources.topics import publish, topic_batch
 
 CLEANED_TABLE = "cleaned_data"
 
@@ -77,24 +78,46 @@ def flow_ingest_partitioned(spark: SparkSession, data_dir: str,
 
 # Flow reports ---------------------------------------------------------------
 
-def http_packet_size_by_source(spark, data_dir):
-    return reports.packet_size_by_source(cleaned_flows(spark, data_dir))
+def _replace_report(report: DataFrame, table: str, db: Database | None) -> None:
+    """Replace a report's table in ``db``, or in the session's catalog without one."""
+    if db is not None:
+        jdbc_overwrite(report, db, table)
+    else:
+        table_replace(report, table)
 
 
-def interarrival_by_destination(spark, data_dir):
-    return reports.interarrival_by_destination(cleaned_flows(spark, data_dir))
+def _report(spark: SparkSession, data_dir: str, table: str, db: Database | None,
+            ordered: bool = False) -> DataFrame:
+    """Compute one report, replace its table and return the table's rows.
+
+    Tables keep no order, so an ``ordered`` report's rows are generated again
+    from its per-group summary instead.
+    """
+    report = dict(reports.REPORT_TABLES)[table](cleaned_flows(spark, data_dir))
+    _replace_report(report, table, db)
+    if ordered:
+        return report
+    return jdbc_read(spark, db, table) if db is not None else spark.table(table)
+
+
+def http_packet_size_by_source(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query1", db)
+
+
+def interarrival_by_destination(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query2", db)
 
 
-def slowest_flows_by_protocol(spark, data_dir):
-    return reports.slowest_flows_by_protocol(cleaned_flows(spark, data_dir))
+def slowest_flows_by_protocol(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query3", db)
 
 
-def daily_top_end_reason(spark, data_dir):
-    return reports.daily_top_end_reason(cleaned_flows(spark, data_dir))
+def daily_top_end_reason(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query4", db)
 
 
-def hourly_interarrival(spark, data_dir):
-    return reports.hourly_interarrival(cleaned_flows(spark, data_dir))
+def hourly_interarrival(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query5", db, ordered=True)
 
 
 def hourly_interarrival_summary(spark, data_dir):
@@ -105,20 +128,20 @@ def hourly_interarrival_headline(spark, data_dir):
     return reports.hourly_interarrival_headline(cleaned_flows(spark, data_dir))
 
 
-def duration_by_endpoint_hour(spark, data_dir):
-    return reports.duration_by_endpoint_hour(cleaned_flows(spark, data_dir))
+def duration_by_endpoint_hour(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query6", db)
 
 
-def daily_top_protocol(spark, data_dir):
-    return reports.daily_top_protocol(cleaned_flows(spark, data_dir))
+def daily_top_protocol(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query7", db)
 
 
-def slowest_flow_by_pair(spark, data_dir):
-    return reports.slowest_flow_by_pair(cleaned_flows(spark, data_dir))
+def slowest_flow_by_pair(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query8", db)
 
 
-def services_by_volume(spark, data_dir):
-    return reports.services_by_volume(cleaned_flows(spark, data_dir))
+def services_by_volume(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query9", db, ordered=True)
 
 
 def services_by_volume_summary(spark, data_dir):
@@ -129,8 +152,8 @@ def least_volume_service(spark, data_dir):
     return reports.least_volume_service(cleaned_flows(spark, data_dir))
 
 
-def udp_sources_by_last_octet(spark, data_dir):
-    return reports.sources_by_last_octet(cleaned_flows(spark, data_dir))
+def udp_sources_by_last_octet(spark, data_dir, db=None):
+    return _report(spark, data_dir, "query10", db)
 
 
 def hourly_protocol_volume(spark, data_dir):
@@ -141,8 +164,6 @@ def flow_pace_rank(spark, data_dir):
     return reports.flow_pace_rank(cleaned_flows(spark, data_dir))
 
 
-
-
 # Packets --------------------------------------------------------------------
 
 def valid_packets(spark, data_dir):
@@ -153,9 +174,19 @@ def split_endpoints(spark, data_dir):
     return packets.split_endpoints(packet_captures(spark, data_dir))
 
 
-def packet_publish(spark, data_dir):
-    """The two topics' messages for every valid captured packet."""
-    return packets.packet_messages(packet_captures(spark, data_dir))
+def packet_publish(spark, data_dir, brokers=None):
+    """Publish every valid captured packet to both topics.
+
+    With ``brokers`` the messages go to Kafka; otherwise to a fresh file-backed
+    topic log with one part per topic, from which they are returned.
+    """
+    messages_ = packets.packet_messages(packet_captures(spark, data_dir))
+    if brokers:
+        publish(messages_, brokers=brokers)
+        return messages_
+    path = scratch_path(spark, "topics")
+    publish(messages_, path=path)
+    return topic_batch(spark, path=path).select("topic", F.col("value").cast("string"))
 
 
 def capture_sources_per_protocol(spark, data_dir):
@@ -222,11 +253,7 @@ def write_reports(flows: DataFrame, db=None) -> list[str]:
     """
     names = []
     for table, report in reports.REPORT_TABLES:
-        result = report(flows)
-        if db is not None:
-            jdbc_overwrite(result, db, table)
-        else:
-            table_replace(result, table)
+        _replace_report(report(flows), table, db)
         names.append(table)
     return names
 
@@ -241,11 +268,14 @@ def _report_sizes(spark: SparkSession, tables, db=None) -> DataFrame:
 
 
 def flow_report_run(spark: SparkSession, data_dir: str, db=None) -> DataFrame:
-    """Compute the ten reports from the cleaned flows and replace their tables.
+    """Compute the ten reports from ``cleaned_data`` and replace their tables.
 
-    Returns each report table with its row count, read back from the table.
+    The export is cleaned once, into ``cleaned_data`` stored by year and month,
+    so reports on one month read only its part. Returns each report table with
+    its row count, read back from the table.
     """
-    tables = write_reports(cleaned_flows(spark, data_dir), db)
+    flow_ingest_partitioned(spark, data_dir)
+    tables = write_reports(spark.table(CLEANED_TABLE), db)
     return _report_sizes(spark, tables, db)
 
 
@@ -257,17 +287,16 @@ def batch_run_csv(spark: SparkSession, csv_path: str, db=None,
     """
     flow_ingest_csv(spark, csv_path, partitioned=partitioned)
     tables = write_reports(spark.table(CLEANED_TABLE), db)
-    return _report_sizes(spark, [CLEANED_TABLE, *tables], db)
+    return _report_sizes(spark, [CLEANED_TABLE]).unionByName(_report_sizes(spark, tables, db))
 
 
 def batch_run(spark: SparkSession, data_dir: str, db=None) -> DataFrame:
     """The batch side as one job: ingest into ``cleaned_data``, then reports.
 
-    The reports read the table the ingest step has just written.
+    Returns the row counts of ``cleaned_data`` and of each report table.
     """
-    flow_ingest(spark, data_dir)
-    tables = write_reports(spark.table(CLEANED_TABLE), db)
-    return _report_sizes(spark, [CLEANED_TABLE, *tables], db)
+    sizes = flow_report_run(spark, data_dir, db)
+    return _report_sizes(spark, [CLEANED_TABLE]).unionByName(sizes)
 
 
 # Learned views ---------------------------------------------------------------

@@ -60,6 +60,7 @@ def topic_batch(spark: SparkSession, *, topics=None, brokers: str | None = None,
 
 
 def _only(df: DataFrame, topics) -> DataFrame:
+    df = df.select(*TOPIC_SCHEMA.names)
     if topics is None:
         return df
     names = [topics] if isinstance(topics, str) else list(topics)
@@ -81,7 +82,7 @@ def publish(messages: DataFrame, *, brokers: str | None = None, path: str | None
 
     With ``brokers`` the rows go to Kafka, each to the topic its ``topic``
     column names. Otherwise they are appended to a file-backed topic log at
-    ``path``: messages are spread over ``partitions`` topic partitions by a
+    ``path``, one part per topic: messages are spread over ``partitions`` topic partitions by a
     hash of their value, get unique offsets from ``offset_base`` upwards and
     the write time as send time.
     """
@@ -89,7 +90,8 @@ def publish(messages: DataFrame, *, brokers: str | None = None, path: str | None
         (messages.select("topic", F.col("value").cast("binary").alias("value")).write
          .format("kafka").option("kafka.bootstrap.servers", brokers).save())
         return
-    _as_topic_rows(messages, partitions, offset_base).write.mode("append").parquet(path)
+    (_as_topic_rows(messages, partitions, offset_base).write.mode("append")
+     .partitionBy("topic").parquet(path))
 
 
 # Offsets of one streamed micro-batch start at its batch id shifted this far.
@@ -112,7 +114,7 @@ def publish_stream(messages: DataFrame, *, checkpoint: str, brokers: str | None
     else:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             rows = _as_topic_rows(batch, partitions, batch_id << _BATCH_OFFSET_BITS)
-            rows.write.mode("append").parquet(f"{path}/batch={batch_id}")
+            rows.write.mode("append").partitionBy("topic").parquet(f"{path}/batch={batch_id}")
 
         writer = messages.writeStream.foreachBatch(write_batch) \
             .option("checkpointLocation", checkpoint)

@@ -109,18 +109,16 @@ def distinct_protocols(messages: DataFrame, width: str = "15 seconds",
 
 
 def length_spread(messages: DataFrame, width: str = "15 seconds", time_col: str = "msg_ts",
-                  keep_port: bool = True, watermark: str | None = None) -> DataFrame:
+                  watermark: str | None = None) -> DataFrame:
     """Per window and source port, the sample deviation of numeric lengths.
 
-    NULL when fewer than two lengths are numeric. With ``keep_port=False``
-    the port is dropped from the output, as the deployed report table does.
+    NULL when fewer than two lengths are numeric. Update logs need the port to
+    tell a window's groups apart; readers that do not show it drop it.
     """
     agg = (_timed(messages, time_col, watermark)
            .groupBy(F.window(time_col, width).alias("w"), "src_port")
            .agg(F.stddev_samp(numeric_text("length")).alias("stddev_length")))
-    cols = ["w.start", "w.end", "src_port", "stddev_length"] if keep_port \
-        else ["w.start", "w.end", "stddev_length"]
-    return agg.select(*cols)
+    return agg.select("w.start", "w.end", "src_port", "stddev_length")
 
 
 # DuckDB references: the final result of each consumer over the whole

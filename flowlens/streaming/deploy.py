@@ -28,7 +28,7 @@ CONSUMERS = {
     "stream_query1": lambda m, t: consumers.sources_per_protocol(m, "10 seconds", t),
     "stream_query2": lambda m, t: consumers.tcp_bytes(m, "TCP", "10 seconds", t),
     "stream_query3": lambda m, t: consumers.protocol_count(m, "15 seconds", t),
-    "stream_query4": lambda m, t: consumers.length_spread(m, "15 seconds", t, keep_port=False),
+    "stream_query4": lambda m, t: consumers.length_spread(m, "15 seconds", t),
 }
 
 

@@ -3,7 +3,8 @@
 Each job subscribes to the archived topics through the file stream source,
 runs the consumer with ``availableNow`` until every message is read, and
 returns its result. Checkpoints and update logs go to a fresh folder below
-the session's checkpoint folder. Windows are on send time (``msg_ts``), so
+the session's checkpoint folder, or to the folder given as ``run_dir``: a
+second call with the same one resumes where the first stopped. Windows are on send time (``msg_ts``), so
 results are reproducible; ``live_sources_per_protocol`` uses processing
 time, as the deployed consumer does.
 """
@@ -17,6 +18,7 @@ from flowlens.plans.messages import decode_messages
 from flowlens.plans.packets import packet_messages
 from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
 from flowlens.session import pin_utc, scratch_path
+from flowlens.sources.jdbc import Database
 from flowlens.sources.topics import publish, topic_stream
 from flowlens.streaming import consumers
 from flowlens.streaming.join import endpoint_join, endpoint_join_bounded
@@ -25,6 +27,8 @@ from flowlens.streaming.sinks import (
 )
 
 TOPIC_TABLE = "topic_messages.parquet"
+#: Archive files read per micro-batch, so that state and watermarks advance during a replay.
+REPLAY_FILES = 1000
 
 
 def archived_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -35,7 +39,8 @@ def archived_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     path = f"{data_dir}/{TOPIC_TABLE}"
     spark.read.parquet(path)
     # A stream takes a single file only by a pattern; this one matches the table alone.
-    return topic_stream(spark, topics=topic, path=f"{path[:-1]}[{path[-1]}]")
+    return topic_stream(spark, topics=topic, path=f"{path[:-1]}[{path[-1]}]",
+                        files_per_trigger=REPLAY_FILES)
 
 
 def source_messages(spark: SparkSession, data_dir: str, received: bool = False) -> DataFrame:
@@ -51,11 +56,16 @@ def destination_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(stream, "dst", keep=("msg_partition", "msg_offset", "msg_ts"))
 
 
-def run_update_log(spark: SparkSession, name: str, aggregate: DataFrame) -> DataFrame:
-    """Run an aggregate to the end of its input; return its update log."""
-    run = scratch_path(spark, name)
-    log = UpdateLog(path=f"{run}/log")
-    query = start_update_log(aggregate, log, f"{run}/checkpoint")
+def run_update_log(spark: SparkSession, table: str, aggregate: DataFrame,
+                   run_dir: str | None = None, db: Database | None = None) -> DataFrame:
+    """Run an aggregate to the end of its input; return its update log.
+
+    Updates are appended to ``table`` in ``db``, or in ``run_dir`` without a
+    database; offsets and state are kept in ``run_dir`` too.
+    """
+    run = run_dir or scratch_path(spark, table)
+    log = UpdateLog(db=db, table=table) if db is not None else UpdateLog(path=f"{run}/{table}")
+    query = start_update_log(aggregate, log, f"{run}/{table}-checkpoint")
     query.awaitTermination()
     return log.read(spark, aggregate.schema)
 
@@ -73,25 +83,27 @@ def run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
         return spark.createDataFrame([], stream.schema)
 
 
-def _settled(spark, data_dir, name, build, keys, cols, received=False):
+def _settled(spark, data_dir, table, build, keys, cols, received=False, run_dir=None, db=None):
     pin_utc(spark)
-    log = run_update_log(spark, name, build(source_messages(spark, data_dir, received)))
+    log = run_update_log(spark, table, build(source_messages(spark, data_dir, received)),
+                         run_dir, db)
     return settle(log, keys).select(*cols)
 
 
 _S1 = ["start", "end", "different_src_ip", "protocol"]
 
 
-def stream_update_log(spark, data_dir):
+def stream_update_log(spark, data_dir, run_dir=None, db=None):
     """Stream job 1's appended log: changed groups per micro-batch, with id."""
     pin_utc(spark)
-    return run_update_log(spark, "sources-per-protocol",
-                          consumers.sources_per_protocol(source_messages(spark, data_dir)))
+    return run_update_log(spark, "stream_query1",
+                          consumers.sources_per_protocol(source_messages(spark, data_dir)),
+                          run_dir, db)
 
 
-def stream_sources_per_protocol(spark, data_dir):
-    return _settled(spark, data_dir, "sources-per-protocol", consumers.sources_per_protocol,
-                    ["start", "protocol"], _S1)
+def stream_sources_per_protocol(spark, data_dir, run_dir=None, db=None):
+    return _settled(spark, data_dir, "stream_query1", consumers.sources_per_protocol,
+                    ["start", "protocol"], _S1, run_dir=run_dir, db=db)
 
 
 def stream_window_settle(spark, data_dir):
@@ -113,19 +125,20 @@ def live_sources_per_protocol(spark, data_dir):
                     ["start", "protocol"], _S1, received=True)
 
 
-def stream_tcp_bytes(spark, data_dir):
-    return _settled(spark, data_dir, "tcp-bytes", consumers.tcp_bytes,
-                    ["start"], ["start", "end", "sum_length"])
+def stream_tcp_bytes(spark, data_dir, run_dir=None, db=None):
+    return _settled(spark, data_dir, "stream_query2", consumers.tcp_bytes,
+                    ["start"], ["start", "end", "sum_length"], run_dir=run_dir, db=db)
 
 
-def stream_protocol_count(spark, data_dir):
-    return _settled(spark, data_dir, "protocol-count", consumers.protocol_count,
-                    ["start"], ["start", "end", "different_protocols"])
+def stream_protocol_count(spark, data_dir, run_dir=None, db=None):
+    return _settled(spark, data_dir, "stream_query3", consumers.protocol_count,
+                    ["start"], ["start", "end", "different_protocols"], run_dir=run_dir, db=db)
 
 
-def stream_length_spread(spark, data_dir):
-    return _settled(spark, data_dir, "length-spread", consumers.length_spread,
-                    ["start", "src_port"], ["start", "end", "stddev_length"])
+def stream_length_spread(spark, data_dir, run_dir=None, db=None):
+    return _settled(spark, data_dir, "stream_query4", consumers.length_spread,
+                    ["start", "src_port"], ["start", "end", "stddev_length"],
+                    run_dir=run_dir, db=db)
 
 
 def stream_length_spread_by_port(spark, data_dir):
@@ -202,7 +215,7 @@ def stream_run(spark, data_dir, seconds: int = 60):
         ("stream_query1", consumers.sources_per_protocol(src), "update"),
         ("stream_query2", consumers.tcp_bytes(src), "update"),
         ("stream_query3", consumers.protocol_count(src), "update"),
-        ("stream_query4", consumers.length_spread(src, keep_port=False), "update"),
+        ("stream_query4", consumers.length_spread(src), "update"),
         ("endpoint_join", endpoint_join(src, destination_messages(spark, data_dir)), "append"),
     ]
     summary = []

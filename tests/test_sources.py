@@ -7,8 +7,11 @@ import io
 import tempfile
 
 from flowlens import jobs
+from flowlens.plans import packets, reports
+from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
 from flowlens.sources.catalog import read_table_as, sql_over_view, table_replace
 from flowlens.sources.flows import csv_scan, read_flow_csv
+from flowlens.sources.topics import publish
 
 
 def _csv(text):
@@ -130,3 +133,26 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
                          {"src_ip": "string", "dst_ip": "string", "note": "string"})
     assert {tuple(r) for r in rows.collect()} == {
         ("1.1.1.1", "2.2.2.2", 'say "hi", you'), ("3.3.3.3", "4.4.4.4", "ends in \\")}
+
+
+def test_report_query_replaces_its_table(spark, sf01):
+    returned = jobs.daily_top_end_reason(spark, sf01)
+    assert {tuple(r) for r in returned.collect()} == {
+        tuple(r) for r in spark.table("query4").collect()}
+    jobs.services_by_volume(spark, sf01)
+    assert spark.table("query9").count() > 0
+
+
+def test_reports_on_one_month_read_its_partition(spark, odd, capsys):
+    jobs.flow_report_run(spark, odd)
+    reports.duration_by_endpoint_hour(spark.table(jobs.CLEANED_TABLE)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "start_month" in plan.split("PartitionFilters:")[1].split("\n")[0]
+
+
+def test_published_packets_are_split_by_topic(spark, odd, tmp_path):
+    messages = packets.packet_messages(jobs.packet_captures(spark, odd))
+    publish(messages, path=str(tmp_path))
+    for topic in (SOURCE_TOPIC, DESTINATION_TOPIC):
+        assert spark.read.parquet(f"{tmp_path}/topic={topic}").count() == messages.where(
+            messages.topic == topic).count()

@@ -66,3 +66,17 @@ def test_topic_table_stored_as_part_files_gives_the_same_rows(spark, sf01, tmp_p
 def test_missing_topic_table_raises(spark, tmp_path):
     with pytest.raises(AnalysisException):
         stream_jobs.stream_tcp_bytes(spark, str(tmp_path))
+
+
+def test_second_call_resumes_from_the_run_folder(spark, odd, tmp_path):
+    data, run = tmp_path / "data", str(tmp_path / "run")
+    table = spark.read.parquet(f"{odd}/topic_messages.parquet")
+    early = "pmod(xxhash64(msg_partition, msg_offset), 2) = 0"
+    target = f"{data}/topic_messages.parquet"
+    table.where(early).coalesce(1).write.parquet(target)
+    stream_jobs.stream_tcp_bytes(spark, str(data), run_dir=run)
+    table.where(f"not {early}").coalesce(1).write.mode("append").parquet(target)
+    resumed = stream_jobs.stream_tcp_bytes(spark, str(data), run_dir=run)
+    assert_same(resumed, duck(odd), consumers.TCP_BYTES_SQL)
+    log = spark.read.parquet(f"{run}/stream_query2")
+    assert {r.batch_id for r in log.select("batch_id").distinct().collect()} == {0, 1}
