@@ -10,6 +10,7 @@ counts within one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ WIDTH = 32
 CLASSES = MEMBERS = 32
 #: Symbols shared by rarer subwords, for word beginnings and for the rest.
 BANDS = 16
-#: What stands before a text; symbols count from 1.
+#: What stands before a text; symbols count from 1. Nothing is learned where it is the target.
 START = 0
 
 #: Scores are cut off here, so that their exponentials sum up within 32-bit floats.
@@ -58,15 +59,15 @@ class Alphabet:
         return cls(symbol, np.log(weight / np.bincount(symbol, weight)[symbol]))
 
 
-def blocks(values: np.ndarray) -> np.ndarray:
-    """A text's symbols in rows of ``STRIDE``, the last one filled up with the first symbol."""
+def blocks(values: np.ndarray, fill: int = 1) -> np.ndarray:
+    """A text's symbols in rows of ``STRIDE``, the last one filled up with ``fill``."""
     n = -(-len(values) // STRIDE)
-    return np.pad(values, (0, n * STRIDE - len(values)), constant_values=1).reshape(n, STRIDE)
+    return np.pad(values, (0, n * STRIDE - len(values)), constant_values=fill).reshape(n, STRIDE)
 
 
-def windows(symbols: np.ndarray) -> np.ndarray:
+def windows(symbols: np.ndarray, fill: int = 1) -> np.ndarray:
     """Overlapping windows of a text: each row of ``blocks`` after the one before it."""
-    rows = blocks(symbols)
+    rows = blocks(symbols, fill)
     before = np.vstack([np.full((1, STRIDE), START, rows.dtype), rows[:-1]])[:len(rows)]
     return np.hstack([before, rows])
 
@@ -84,6 +85,13 @@ def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(left[i:i + ROWS].T @ right[i:i + ROWS] for i in range(0, len(left), ROWS))
 
 
+def _summed_by(symbols: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` (last axis kept) for each symbol."""
+    columns = np.ascontiguousarray(values.reshape(symbols.size, -1).T)
+    return np.array([np.bincount(symbols.ravel(), column, 1 + CLASSES * MEMBERS)
+                     for column in columns], np.float32).T
+
+
 def _normalised(logits: np.ndarray) -> np.ndarray:
     """Log-probabilities along the last axis, in place."""
     logits -= logits.max(axis=-1, keepdims=True)
@@ -99,21 +107,31 @@ def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return own - np.log(_times(logits, np.ones(logits.shape[1], np.float32)))
 
 
+SHAPES = {"embed": (1 + CLASSES * MEMBERS, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
+          "value": (WIDTH, WIDTH), "classes": (WIDTH, CLASSES), "members": (CLASSES, WIDTH, MEMBERS),
+          "distance": (2 * STRIDE - 1,), "class_bias": (CLASSES,), "member_bias": (CLASSES, MEMBERS)}
+_ENDS = np.cumsum([np.prod(shape) for shape in SHAPES.values()])
+
+
 class AttentionModel:
-    """Parameters of the model and their training."""
+    """Parameters of the model and their training.
+
+    ``state`` holds all parameters in its first row and the optimiser's two
+    running means in the others, so models trained apart can be averaged.
+    """
 
     def __init__(self, seed: int = 0):
         rng = np.random.default_rng(seed)
+        self.state = np.zeros((3, _ENDS[-1]), np.float32)
+        for name, part in self.p.items():
+            if name != "distance" and not name.endswith("bias"):
+                part[:] = rng.normal(size=part.shape) / np.sqrt(WIDTH)
 
-        def draw(*shape):
-            return (rng.normal(size=shape) / np.sqrt(WIDTH)).astype(np.float32)
-
-        self.p = {"embed": draw(1 + CLASSES * MEMBERS, WIDTH), "query": draw(WIDTH, WIDTH),
-                  "key": draw(WIDTH, WIDTH), "value": draw(WIDTH, WIDTH),
-                  "distance": np.zeros(2 * STRIDE - 1, np.float32),
-                  "classes": draw(WIDTH, CLASSES), "class_bias": np.zeros(CLASSES, np.float32),
-                  "members": draw(CLASSES, WIDTH, MEMBERS),
-                  "member_bias": np.zeros((CLASSES, MEMBERS), np.float32)}
+    @property
+    def p(self) -> dict[str, np.ndarray]:
+        """The parameters by name, as views of ``state``."""
+        return {name: part.reshape(shape) for (name, shape), part in
+                zip(SHAPES.items(), np.split(self.state[0], _ENDS[:-1]))}
 
     def _attend(self, late, q, k, v):
         weights = q @ k.transpose(0, 2, 1)
@@ -134,12 +152,14 @@ class AttentionModel:
     def _gradient(self, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean cross-entropy over the windows' new symbols."""
         p = self.p
-        x = p["embed"][rows[:, :-1]]
-        late = x[:, STRIDE - 1:]
-        q, k, v = late @ p["query"], x @ p["key"], x @ p["value"]
-        a, hidden = self._attend(late, q, k, v)
-        h = hidden.reshape(-1, WIDTH)
-        group, member, places = self._by_class(rows[:, STRIDE:].ravel())
+        seen, late = rows[:, :-1], rows[:, STRIDE - 1:-1]
+        queries, keys, values = (_times(p["embed"], p[k]) for k in ("query", "key", "value"))
+        q, k, v = queries[late], keys[seen], values[seen]
+        a, hidden = self._attend(p["embed"][late], q, k, v)
+        targets = rows[:, STRIDE:].ravel()
+        real = np.flatnonzero(targets != START)
+        h = hidden.reshape(-1, WIDTH)[real]
+        group, member, places = self._by_class(targets[real])
         wrong = np.exp(_normalised(_times(h, p["classes"]) + p["class_bias"]))
         wrong[np.arange(len(h)), group] -= 1
         wrong /= len(h)
@@ -155,42 +175,44 @@ class AttentionModel:
             slope["members"][c] = _summed_products(own, wrong)
             slope["member_bias"][c] = wrong.sum(axis=0)
             dh[at] += _times(wrong, p["members"][c].T)
-        dh = dh.reshape(hidden.shape)
+        back = np.zeros((len(targets), WIDTH), np.float32)
+        back[real] = dh
+        dh = back.reshape(hidden.shape)
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (a * da).sum(axis=2, keepdims=True))
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        dx = dk @ p["key"].T + dv @ p["value"].T
-        dx[:, STRIDE - 1:] += dh + dq @ p["query"].T
-        slope["embed"] = np.zeros_like(p["embed"])
-        np.add.at(slope["embed"], rows[:, :-1], dx)
-        for name, left, right in (("query", late, dq), ("key", x, dk), ("value", x, dv)):
-            slope[name] = _summed_products(left.reshape(-1, WIDTH), right.reshape(-1, WIDTH))
+        slope["embed"], dq = np.hsplit(_summed_by(late, np.concatenate([dh, dq], axis=2)), 2)
+        dk, dv = np.hsplit(_summed_by(seen, np.concatenate([dk, dv], axis=2)), 2)
+        for name, part in (("query", dq), ("key", dk), ("value", dv)):
+            slope[name] = _summed_products(p["embed"], part)
+            slope["embed"] = slope["embed"] + _times(part, p[name].T)
         slope["distance"] = np.bincount(_DISTANCE[~_FUTURE], ds.sum(axis=0)[~_FUTURE],
                                         2 * STRIDE - 1)
         return slope
 
-    def train(self, rows: np.ndarray, steps: int = 800, batch: int = 256,
-              rate: float = 0.02, decay: float = 0.05) -> AttentionModel:
-        """Adam with weight decay over random batches of ``windows``.
+    def train(self, batches: Iterable[np.ndarray], done: int = 0, rate: float = 0.02,
+              decay: float = 0.05) -> int:
+        """Adam with weight decay, one step for each batch of ``windows``.
 
-        Without windows the model stays as drawn.
+        ``done`` is the number of steps that ``state`` has behind it. Returns
+        that number after the last batch.
         """
-        rng = np.random.default_rng(1)
-        first = {k: np.zeros_like(v) for k, v in self.p.items()}
-        second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for step in range(1, steps + 1 if len(rows) else 1):
-            pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-            for k, g in self._gradient(rows[rng.integers(0, len(rows), batch)]).items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                self.p[k] = (self.p[k] * (1 - pace * decay) - pace * (first[k] / (1 - 0.9**step)) / (
-                    np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-        return self
+        weights, first, second = self.state
+        for rows in batches:
+            done += 1
+            slope = self._gradient(rows)
+            g = np.concatenate([slope[name].ravel() for name in SHAPES]).astype(np.float32)
+            first += 0.1 * (g - first)
+            second += 0.01 * (g * g - second)
+            weights *= 1 - rate * decay
+            weights -= rate / (1 - 0.9**done) * first / (np.sqrt(second / (1 - 0.99**done)) + 1e-8)
+        return done
 
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """Natural log-probability of every window's new symbols, row by row."""
-        queries, keys, values = (self.p["embed"] @ self.p[k] for k in ("query", "key", "value"))
-        distance = np.where(_FUTURE, np.float32(-1e9), self.p["distance"][_DISTANCE])
+        p = self.p
+        queries, keys, values = (p["embed"] @ p[k] for k in ("query", "key", "value"))
+        distance = np.where(_FUTURE, np.float32(-1e9), p["distance"][_DISTANCE])
         out = [np.zeros(0, np.float32)]
         for i in range(0, len(rows), 512):
             part = rows[i:i + 512]
@@ -201,12 +223,12 @@ class AttentionModel:
             np.exp(np.minimum(weights, LARGEST, out=weights), out=weights)
             h = weights @ values[seen]
             h /= weights @ np.ones((2 * STRIDE - 1, 1), np.float32)
-            h += self.p["embed"][late]
+            h += p["embed"][late]
             h = h.reshape(-1, WIDTH)
             group, member, places = self._by_class(part[:, STRIDE:].ravel())
-            logs = _log_share(_times(h, self.p["classes"]) + self.p["class_bias"], group)
+            logs = _log_share(_times(h, p["classes"]) + p["class_bias"], group)
             for c, at in places:
-                logs[at] += _log_share(_times(h[at], self.p["members"][c])
-                                       + self.p["member_bias"][c], member[at])
+                logs[at] += _log_share(_times(h[at], p["members"][c])
+                                       + p["member_bias"][c], member[at])
             out.append(logs)
         return np.concatenate(out)

@@ -129,8 +129,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Q
 
     def drawn(df: DataFrame, n: int, seed: int) -> np.ndarray:
         share = min(1.0, sample / max(n, 1))
-        place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
-        rows = df.where(place < int(share * 1_000_000)).select(described("text").alias("x"))
+        place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53))
+        rows = df.where(place < int(share * 2**53)).select(described("text").alias("x"))
         return np.array([row.x for row in rows.collect()])
 
     good = drawn(docs.join(known.where("quality = 1"), "doc_id", "left_semi"), n_good, 1)

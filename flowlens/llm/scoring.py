@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.attention import STRIDE, Alphabet, AttentionModel, windows
+from flowlens.llm.attention import START, STRIDE, Alphabet, AttentionModel, windows
 from flowlens.llm.subwords import WordCache, byte_level_encoding, read_file
 from flowlens.llm.tables import saved
 
@@ -23,6 +23,10 @@ from flowlens.llm.tables import saved
 COMMON_WORDS = 100_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
+#: Windows in one training step, and the steps that one task makes in all rounds.
+BATCH, STEPS = 256, 800
+#: How often the tasks' models are averaged, and the learning rate of the first rounds.
+ROUNDS, RATE = 8, 0.02
 #: Stands for the end of a text among the words.
 END = b""
 
@@ -92,28 +96,88 @@ def subword_alphabet(counts: DataFrame, vocabulary) -> Alphabet:
     return Alphabet.from_counts(total, np.pad(begins, (0, len(total) - len(begins))))
 
 
-def train_model(docs: DataFrame, alphabet: Alphabet, vocabulary, sample: int = 3000,
-                per_text: int = 90) -> AttentionModel:
-    """Train on the first windows of about ``sample`` documents.
+def training_windows(docs: DataFrame, alphabet: Alphabet, vocabulary) -> DataFrame:
+    """All windows of all texts, in mixed batches dealt over ``ROUNDS`` rounds.
 
-    A long document gives ``per_text`` windows. Which documents are drawn
-    depends on ``doc_id`` only.
+    ``rows`` holds up to ``BATCH`` windows as 16-bit symbols. The last window
+    of a text is filled up with ``START``.
     """
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1_000_000))
-                       < int(share * 1_000_000))
+    shared = docs.sparkSession.sparkContext.broadcast(alphabet.symbol.astype("<u2"))
+
+    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cache = _coder(vocabulary.value)[1]
+        symbol = shared.value
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        rest = np.zeros((0, 2 * STRIDE), "<u2")
+        turn = int(rng.integers(ROUNDS))
+
+        def dealt(rows: np.ndarray) -> pd.DataFrame:
+            nonlocal turn
+            parts = [rows[i:i + BATCH].tobytes() for i in range(0, len(rows), BATCH)]
+            turn += len(parts)
+            return pd.DataFrame({"round": np.arange(turn - len(parts), turn) % ROUNDS,
+                                 "rows": parts})
+
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                ids = [np.frombuffer(b"".join([cache[word][1] for word in words_of(text)]), "<i4")
+                       for text in batch["text"].iloc[at:at + 200]]
+                rest = np.vstack([rest, *[windows(np.append(symbol[i], symbol[-1]), START)
+                                          for i in ids]])
+                rest = rest[rng.permutation(len(rest))]
+                full = len(rest) // BATCH * BATCH
+                yield dealt(rest[:full])
+                rest = rest[full:]
+        yield dealt(rest)
+
+    return (docs.select(F.coalesce("text", F.lit("")).alias("text"))
+            .mapInPandas(cut, "round int, rows binary"))
+
+
+def train_model(docs: DataFrame, alphabet: Alphabet, vocabulary) -> AttentionModel:
+    """Train on every window of every text.
+
+    In each round, tasks start from the same model, learn from their own share
+    of the windows and have their results averaged. The number of tasks grows
+    with the corpus; a corpus too small for ``STEPS`` steps is read repeatedly.
+    """
+    context = docs.sparkSession.sparkContext
+    batches = saved(training_windows(docs, alphabet, vocabulary), "training-windows")
+    n_batches = batches.count()
+    passes = -(-STEPS // max(1, n_batches))
+    model, done = AttentionModel(), 0
+    for turn in range(ROUNDS):
+        start = context.broadcast((model.state, done))
+        rate = RATE * min(1.0, 2 * (1 - turn / ROUNDS))
+
+        def learn(parts: Iterable[pd.DataFrame], start=start, rate=rate) -> Iterator[pd.DataFrame]:
+            own = AttentionModel()
+            own.state[:], before = start.value
+            steps = before
+            rng = np.random.default_rng(before)
+            for part in parts:
+                rows = np.frombuffer(b"".join(part["rows"]), "<u2").reshape(-1, 2 * STRIDE)
+                rows = rows.astype(np.int64)
+                for _ in range(passes if len(rows) else 0):
+                    mixed = rows[rng.permutation(len(rows))]
+                    steps = own.train(np.array_split(mixed, -(-len(rows) // BATCH)), steps, rate)
+            if steps > before:
+                yield pd.DataFrame({"steps": [steps - before], "state": [own.state.tobytes()]})
+
+        learned = (batches.where(F.col("round") == turn).select("rows")
+                   .repartition(max(1, n_batches // STEPS))
+                   .mapInPandas(learn, "steps bigint, state binary"))
+        n_tasks, steps, total = learned.rdd.map(
+            lambda r: (1, r.steps, r.steps * np.frombuffer(r.state, "<f4").astype(np.float64))
+        ).treeAggregate((0, 0, 0.0), _added, _added)
+        if n_tasks:
+            model.state[:] = (total / steps).reshape(model.state.shape)
+            done += steps // n_tasks
+    return model
 
-    @F.pandas_udf("array<int>")
-    def ids_of(texts: pd.Series) -> pd.Series:
-        encoding = _coder(vocabulary.value)[0]
-        return pd.Series([[i for word in words_of(t or "")[:STRIDE * per_text]
-                           for i in _ids(encoding, word)][:STRIDE * per_text] for t in texts])
 
-    rows = [np.zeros((0, 2 * STRIDE), np.int64)]
-    for row in drawn.select("doc_id", ids_of("text").alias("ids")).orderBy("doc_id").collect():
-        ids = np.array([*row["ids"], len(alphabet.symbol) - 1], np.int64)
-        rows.append(windows(alphabet.symbol[ids[:len(ids) // STRIDE * STRIDE]]))
-    return AttentionModel().train(np.vstack(rows))
+def _added(left: tuple, right: tuple) -> tuple:
+    return tuple(a + b for a, b in zip(left, right))
 
 
 def score_documents(docs: DataFrame, in_training: Column,
@@ -129,7 +193,7 @@ def score_documents(docs: DataFrame, in_training: Column,
     over the subwords of the same words. NULL and empty texts hold the end
     alone; repeated rows score alike; other columns are not read.
 
-    All counts cover the whole training corpus. The most frequent words'
+    All counts and the attention model cover the whole training corpus. The most frequent words'
     counts go to every task, at a fixed size; those of rarer words are joined.
     """
     spark = docs.sparkSession

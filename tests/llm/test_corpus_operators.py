@@ -235,6 +235,31 @@ def test_scores_count_all_words(docs, monkeypatch):
         assert row.train_tokens == total and row.score < 0
 
 
+def test_model_learns_from_short_texts_and_their_ends(spark):
+    # Made-up texts, each shorter than one window.
+    docs = spark.createDataFrame([(i, "red green" if i % 2 else "blue") for i in range(60)],
+                                 "doc_id bigint, text string")
+    for row in scoring.score_documents(docs, F.lit(True)).collect():
+        assert row.score > row.base_score
+
+
+def test_training_windows_hold_every_subword_once(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path) as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+    alphabet = scoring.subword_alphabet(scoring.count_words(docs), vocabulary)
+    rows = scoring.training_windows(docs, alphabet, vocabulary).collect()
+    targets = np.concatenate([np.frombuffer(r.rows, "<u2").reshape(-1, 32)[:, 16:].ravel()
+                              for r in rows])
+    encoding = scoring.byte_level_encoding(vocabulary.value)
+    expected = collections.Counter()
+    for row in docs.select("text").collect():
+        ids = [i for w in scoring.words_of(row.text or "")
+               for i in encoding.encode_ordinary(" " + w.decode())]
+        expected.update(alphabet.symbol[[*ids, -1]].tolist())
+    assert collections.Counter(targets[targets > 0].tolist()) == expected
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     kept = docs
