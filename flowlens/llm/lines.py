@@ -40,12 +40,13 @@ def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
             .unionByName(exact.select("line_hash")))
 
 
-def dedup_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_sites: int = 10, own_share: float = 0.05) -> DataFrame:
     """Remove lines that at least ``min_sites`` distinct sources show.
 
-    A document of which such lines make up ``max_share`` of the characters or
-    more is a copy of a widely copied text rather than a page with
-    boilerplate: it is left whole, for near-duplicate removal to judge.
+    A document with no other lines, or so few that they make up at most
+    ``own_share`` of both its lines and its characters, is a copy of a widely
+    copied text rather than a page with boilerplate: it is left whole, for
+    near-duplicate removal to judge.
 
     Returns all columns of ``docs`` with the new ``text``, plus
     ``n_removed_lines``; ``n_chars``, if present, is the new text's length.
@@ -66,12 +67,15 @@ def dedup_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5) ->
     judged = (docs.select(key.alias("key"), F.struct("*").alias("row")).join(drops, "key", "left")
               .withColumn("kept", F.when(F.col("drops").isNotNull(), kept))
               .withColumn("cleaned", F.array_join("kept", "\n"))
-              .withColumn("minor", F.coalesce(
-                  F.length("cleaned") > F.length(text) * (1 - max_share), F.lit(False))))
-    changes = {"text": F.when(F.col("minor"), F.col("cleaned")).otherwise(text)}
+              .withColumn("own", F.filter("kept", lambda line: _line_hash(line).isNotNull()))
+              .withColumn("page", F.coalesce(
+                  (F.size("own") > F.size(lines) * own_share)
+                  | (F.length(F.array_join("own", "")) > F.length(text) * own_share),
+                  F.lit(False)) & F.col("drops").isNotNull()))
+    changes = {"text": F.when(F.col("page"), F.col("cleaned")).otherwise(text)}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(F.col("minor"), F.length("cleaned").cast("bigint")).otherwise(
+        changes["n_chars"] = F.when(F.col("page"), F.length("cleaned").cast("bigint")).otherwise(
             F.col("row.n_chars"))
-    removed = F.when(F.col("minor"), F.size(lines) - F.size("kept")).otherwise(0)
+    removed = F.when(F.col("page"), F.size(lines) - F.size("kept")).otherwise(0)
     return judged.select(*[changes.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns
                            if c != "n_removed_lines"], removed.alias("n_removed_lines"))

@@ -260,6 +260,20 @@ def test_training_windows_hold_every_subword_once(docs):
     assert collections.Counter(targets[targets > 0].tolist()) == expected
 
 
+def test_short_pages_lose_boilerplate_that_outweighs_their_own_lines(spark):
+    # Made-up pages of one short line between a long header and footer, and an
+    # article of 40 lines to which every site adds its name.
+    header, footer = "Home News Sports Weather " * 4 + "end", "All rights reserved. " * 5 + "end"
+    article = "\n".join(f"line {i} of the article that many sites print" for i in range(40))
+    rows = [(i, f"{header}\nown {i}\n{footer}", "en", f"s{i}", 0) for i in range(12)]
+    rows += [(100 + i, f"{article}\nsite {i}", "en", f"s{i}", 0) for i in range(12)]
+    for row in lines.dedup_lines(spark.createDataFrame(rows, FIELDS)).collect():
+        if row.doc_id < 100:
+            assert (row.text, row.n_removed_lines) == (f"own {row.doc_id}", 2)
+        else:
+            assert (row.text, row.n_removed_lines) == (f"{article}\nsite {row.doc_id - 100}", 0)
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     kept = docs
