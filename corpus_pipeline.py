@@ -9,6 +9,7 @@ and read back by the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.llm import lines, packing, quality, simhash, substrings
 from flowlens.llm.tables import saved
@@ -30,13 +31,20 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group, that with the smallest ``doc_id``.
 
-    Rows without an id stay, as do rows that repeat a kept id.
+    Rows are told apart by a key of their own, so repeated rows, rows without
+    an id and different texts under one id are judged like any others. A row
+    without an id is kept only if its whole group has none.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"),
+                                     shingle=3, max_bits=3)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
+            .join(keyed.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

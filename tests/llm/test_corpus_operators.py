@@ -274,6 +274,20 @@ def test_short_pages_lose_boilerplate_that_outweighs_their_own_lines(spark):
             assert (row.text, row.n_removed_lines) == (f"{article}\nsite {row.doc_id - 100}", 0)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Made-up texts: one under a repeated id and without an id, one under the id of another text.
+    rng = random.Random(6)
+    first, second, third = (" ".join(str(rng.random()) for _ in range(50)) for _ in range(3))
+    rows = [(1, first), (1, first), (None, first), (4, first), (None, second), (None, second),
+            (4, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(
+        [(1, first), (None, second), (4, third)])
+    left = corpus_pipeline.drop_repeated_passages(spark, kept, "")
+    assert {row.text for row in left.collect()} == {first, second, third}
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     kept = docs
