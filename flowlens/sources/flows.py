@@ -14,15 +14,16 @@ from flowlens.schemas import FLOW_TYPES
 CSV_OPTIONS = {"header": True, "inferSchema": False, "mode": "PERMISSIVE", "escape": '"'}
 
 
-def _files_by_header(spark: SparkSession, path: str, names) -> list[list[str]]:
-    """The files below ``path``, grouped by their header line.
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, grouped by their header: the first line that is not blank.
 
-    A header is the line that holds most of ``names``; no data line does. One
-    pass over the text finds it in every file, and one row per file comes back.
+    One pass over the text finds it in every file, and one row per file comes back.
     """
-    held = sum(F.col("value").contains(name).cast("int") for name in names)
-    headers = (spark.read.text(path).where(held > len(names) / 2)
-               .select("value", F.col("_metadata.file_path").alias("file")).distinct()
+    file = F.col("_metadata.file_path").alias("file")
+    starts = (spark.read.text(path)
+              .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+              .select("value", file, F.monotonically_increasing_id().alias("line")))
+    headers = (starts.groupBy("file").agg(F.min_by("value", "line").alias("value"))
                .groupBy("value").agg(F.sort_array(F.collect_set("file")).alias("files")))
     return [row.files for row in headers.orderBy("value").collect()]
 
@@ -49,7 +50,7 @@ def read_flow_csv(spark: SparkSession, path: str, types: dict | None = None,
             (F.col(name).try_cast(kind) if name in present else F.lit(None).cast(kind)).alias(name)
             for name, kind in types.items()], *extra)
 
-    groups = _files_by_header(spark, path, list(types))
+    groups = _files_by_header(spark, path)
     if len(groups) < 2:
         return bound(path)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(bound, groups))

@@ -125,6 +125,17 @@ def test_replace_beside_a_foreign_folder(spark):
     assert os.path.exists(f"{warehouse}/left_over/part-0.txt")
 
 
+def test_csv_files_with_few_declared_columns_are_read(spark, tmp_path):
+    names = [f"c{i}" for i in range(9)]
+    (tmp_path / "1.csv").write_text(",".join(names) + "\n" + ",".join("123456789") + "\n")
+    (tmp_path / "2.csv").write_text(",".join(names[::-1]) + "\n" + ",".join("987654321") + "\n")
+    (tmp_path / "3.csv").write_text("\nc2,c0\n30,10\n")
+    (tmp_path / "4.csv").write_text("other,c1\nx,20\n")
+    rows = read_flow_csv(spark, str(tmp_path), dict.fromkeys(names, "int")).collect()
+    assert sorted((r.c0 or 0, r.c1 or 0, r.c2 or 0, r.c8 or 0) for r in rows) == [
+        (0, 20, 0, 0), (1, 2, 3, 9), (1, 2, 3, 9), (10, 0, 30, 0)]
+
+
 def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
     # Made-up cells with doubled quotes, a separator and a trailing backslash.
     (tmp_path / "a.csv").write_text('src_ip,dst_ip,note\n1.1.1.1,2.2.2.2,"say ""hi"", you"\n')
