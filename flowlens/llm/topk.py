@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import saved
+
 LEAF = 64
 SHARD = 2048
 QUERY_BLOCK = 4096
@@ -63,9 +65,11 @@ def search(tree: KDTree, ids: np.ndarray, query: np.ndarray, bounds: np.ndarray,
     """The best ``k`` (score, -id) of one query, scores below ``floor`` left out.
 
     ``ids`` are the vectors' ids in the tree's order. Equal scores go to the
-    smaller id, so boxes that can tie with the k-th score are visited too.
+    smaller id, so boxes that can tie with the k-th score are visited too. An
+    id with several vectors takes one place, with its best score.
     """
     best: list[tuple[float, int]] = []
+    held: dict[int, float] = {}
     queue = [(-bounds[0], 0)]
     while queue:
         bound, node = heapq.heappop(queue)
@@ -81,10 +85,16 @@ def search(tree: KDTree, ids: np.ndarray, query: np.ndarray, bounds: np.ndarray,
             entry = (float(scores[i]), -int(ids[start + i]))
             if -entry[1] == own_id:
                 continue
-            if len(best) < k:
-                heapq.heappush(best, entry)
-            else:
-                heapq.heappushpop(best, entry)
+            score, neg = entry
+            if neg in held:
+                if score <= held[neg]:
+                    continue
+                best.remove((held[neg], neg))
+                heapq.heapify(best)
+            held[neg] = score
+            heapq.heappush(best, entry)
+            if len(best) > k:
+                del held[heapq.heappop(best)[1]]
             if len(best) == k:
                 floor = max(floor, best[0][0])
     return best
@@ -120,13 +130,15 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, shard: int = SHARD) -> DataF
 
     Rows without an id, and vectors that are NULL, empty or hold NULL or
     non-finite components take no part. Vectors of different lengths are never
-    compared. If an id repeats with several vectors, its best score counts.
+    compared. If an id repeats with several vectors, its best score counts;
+    repeated rows count once.
     """
     number = F.col("vector").cast("array<double>")
     whole = F.forall(number, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = (vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), number.alias("vector"))
-              .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & whole)
-              .withColumn("size", F.size("vector")))
+    usable = saved(
+        vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), number.alias("vector"))
+        .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & whole).distinct()
+        .withColumn("size", F.size("vector")), "vectors")
     asked = usable.where(is_query)
     n_shards = max(1, -(-usable.count() // shard))
     n_blocks = max(1, -(-asked.count() // QUERY_BLOCK))

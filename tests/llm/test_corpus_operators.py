@@ -288,6 +288,17 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert {row.text for row in left.collect()} == {first, second, third}
 
 
+@pytest.mark.parametrize("shard", [2048, 40])
+def test_top_k_counts_a_repeated_id_once(spark, shard):
+    # Made-up vectors; the best ones occur several times, some with a worse vector too.
+    rows = [(i, [float(i), 1.0]) for i in range(100)]
+    rows += [rows[99]] * 6 + [(98, [97.5, 1.0]), (98, [98.5, 1.0]), (97, [96.5, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
+    found = topk.top_k(vectors, F.col("vec_id") == 1, k=5, shard=shard).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [
+        (99, 100.0), (98, 99.5), (97, 98.0), (96, 97.0), (95, 96.0)]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     kept = docs
