@@ -142,6 +142,8 @@ def _compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame = pd.DataFrame(rows, columns=COMPARISON_COLUMNS)
         frame["doc_id"] = frame["doc_id"].astype("Int64")
         yield frame
+    if held is not None:
+        raise RuntimeError(f"document {held[0]} has no follower")
 
 
 def compare_edits(docs: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     edited copy and to the next document, 0 to 1). NULL texts count as empty;
     an empty table gives an empty result; other columns are not read.
 
-    The ids are cut into ranges at quantiles, so a task holds a bounded run of
+    The ids are cut into ranges near quantiles, each up to its greatest id, so a task holds a bounded run of
     neighbours; the document at each cut is also sent to the range before it.
     Rows that repeat one id stay in one range.
     """
@@ -169,10 +171,12 @@ def compare_edits(docs: DataFrame) -> DataFrame:
         F.percentile_approx("place", shares, 10 * ranges).alias("cuts")).first()["cuts"]
     if not found:
         return spark.createDataFrame([], COMPARISON_SCHEMA)
-    cuts = sorted(set(found))
+    # The quantiles are computed in doubles, which do not hold every id.
+    cuts = sorted(row.cut for row in rows.groupBy(_count_below(sorted(set(found)), place))
+                  .agg(F.max(place).alias("cut")).collect())
     own = _count_below(cuts, place)
     ahead = F.when(own == len(cuts) - 1, 0).otherwise(own + 1)
-    at_cut = _count_below(cuts, place + 1) > own if len(cuts) > 1 else place == cuts[0]
+    at_cut = F.get(F.lit(cuts), own) == place
     copies = F.when(at_cut, F.array(F.struct(own.alias("range"), F.lit(False).alias("follower")),
                                     F.struct(ahead.alias("range"), F.lit(True).alias("follower")))
                     ).otherwise(F.array(F.struct(own.alias("range"),

@@ -299,6 +299,19 @@ def test_top_k_counts_a_repeated_id_once(spark, shard):
         (99, 100.0), (98, 99.5), (97, 98.0), (96, 97.0), (95, 96.0)]
 
 
+def test_wide_ids_lose_no_document_and_no_neighbour(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["ab", "cd", "efg", "h"], k=30)) + str(i) for i in range(200)]
+    ids = sorted(rng.sample(range(2**62, 2**63 - 1), 199)) + [2**63 - 1]
+    found = []
+    for keys in (range(200), ids):
+        docs = spark.createDataFrame(list(zip(keys, texts)), "doc_id bigint, text string")
+        rows = fingerprints.compare_edits(docs).collect()
+        assert sorted(r.doc_id for r in rows) == list(keys)
+        found.append([tuple(r)[1:] for r in sorted(rows, key=lambda r: r.doc_id)])
+    assert found[0] == found[1]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     kept = docs
