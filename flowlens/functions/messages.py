@@ -6,32 +6,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlens.schemas import message_schema
+
+
 def encode_json(fields) -> Column:
     """A JSON object holding the named columns, keys in the given order."""
     return F.to_json(F.struct(*[F.col(f) for f in fields]))
 
 
-def _schema(fields) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 
 
-def _parsed(text: Column, fields) -> Column:
-    """The objects in a text. Inside brackets, anything after an object is an error."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _schema(fields),
-                       {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
+def _nested(depth: int) -> str:
+    """Pattern of an object or array that holds others up to ``depth`` levels deep."""
+    inside = rf"""[^"'{{}}\[\]]++|{_STRING}"""
+    pattern = rf"[{{\[](?:{inside})*+[}}\]]"
+    for _ in range(depth):
+        pattern = rf"[{{\[](?:{inside}|{pattern})*+[}}\]]"
+    return pattern
+
 
+#: A number among the values of a message's own object, with all that lies
+#: between it and the number before.
+_NUMBER = (rf"""(?s)((?:\A\s*\{{|\G(?!\A))(?:[^"'{{}}\[\]\d-]++|{_STRING}|{_nested(5)})*+)"""
+           r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*[,}])")
 
-def _field(text: Column, parsed: Column, name: str) -> Column:
-    """A field of the one object in a valid text.
 
-    The parser rewrites numbers (60.50 becomes 60.5); a number's own text is
-    taken from the message where it has the same value.
+def _numbers_as_text(text: Column) -> Column:
+    """The message with its numbers in quotes: the parser would rewrite 60.50 as 60.5."""
+    return F.when(text.rlike(r":\s*-?\d"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+
+
+def _parsed(text: Column, fields) -> Column:
+    """The objects in a text, and one more that holds the text's own hash.
+
+    The parser stops at a closing bracket and leaves the rest unread. The hash
+    is the last of exactly two objects only if the text is one whole object.
     """
-    value = F.get(parsed, F.lit(0))[name]
-    written = F.regexp_extract(text, rf"""["']{name}["']\s*:\s*(-?\d[\d.eE+-]*)""", 1)
-    number = written.try_cast("double")
-    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 1),
-                  F.when(number == value.try_cast("double"), written).otherwise(value))
+    end = F.concat(F.lit(f',{{"{fields[0]}":"'), F.xxhash64(text), F.lit('"}]'))
+    schema = T.ArrayType(message_schema(fields))
+    return F.from_json(F.concat(F.lit("["), _numbers_as_text(text), end), schema,
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
 
 
 def decode_json_fields(df: DataFrame, fields, value: str = "value", keep=()) -> DataFrame:
@@ -44,8 +59,12 @@ def decode_json_fields(df: DataFrame, fields, value: str = "value", keep=()) ->
     strings are accepted. ``keep`` lists columns carried along. The text is
     parsed in a projection of its own, once for all fields.
     """
-    keep = list(keep)
+    keep, fields = list(keep), list(fields)
     texts = df.select(*keep, F.col(value).cast("string").alias("_text"))
-    parsed = texts.select(*keep, "_text", _parsed(F.col("_text"), fields).alias("_parsed"))
-    return parsed.select(*keep, *[_field(F.col("_text"), F.col("_parsed"), f).alias(f)
+    parsed = texts.select(*keep, _parsed(F.col("_text"), fields).alias("_parsed"),
+                          F.xxhash64("_text").cast("string").alias("_hash"),
+                          F.is_valid_utf8("_text").alias("_utf8"))
+    ended = F.get("_parsed", F.lit(1))[fields[0]] == F.col("_hash")
+    whole = F.col("_utf8") & (F.size("_parsed") == 2) & ended
+    return parsed.select(*keep, *[F.when(whole, F.get("_parsed", F.lit(0))[f]).alias(f)
                                   for f in fields])
