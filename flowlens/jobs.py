@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.plans import cleaning, hosts, messages, models, packets, reports
+from flowlens.plans import cleaning, hosts, messages, models, packets, reports, trusted
 from flowlens.schemas import EXPORT_TYPES
 from flowlens.session import pin_utc, scratch_path
 from flowlens.sources.catalog import read_table_as, table_replace
@@ -239,10 +239,33 @@ def approx_distinct_sources(spark, data_dir):
     return messages.approx_distinct_sources(topic_messages(spark, data_dir))
 
 
+# Hosts ------------------------------------------------------------------------
+
+def trusted_flows(spark, data_dir, table: str = "trusted_flows",
+                  quarantine: str = "quarantined_flows"):
+    """Replace the tables of usable and of unusable flows; return the usable ones."""
+    raw = raw_flows(spark, data_dir)
+    table_replace(trusted.quarantined_flows(raw), quarantine)
+    table_replace(trusted.trusted_flows(raw), table)
+    return spark.table(table)
+
+
 def host_components(spark, data_dir):
     return hosts.host_components(raw_flows(spark, data_dir))
 
 
+def host_exposure_trace(spark, data_dir, first: str = "10.1.0.5"):
+    return hosts.host_exposure_trace(trusted.usable_flows(raw_flows(spark, data_dir)), first)
+
+
+def host_volume_spikes(spark, data_dir):
+    return hosts.host_volume_spikes(trusted.trusted_flows(raw_flows(spark, data_dir)))
+
+
+def fanout_episodes(spark, data_dir):
+    return hosts.fanout_episodes(packet_captures(spark, data_dir))
+
+
 # Batch side ----------------------------------------------------------------
 
 def write_reports(flows: DataFrame, db=None) -> list[str]:

@@ -6,8 +6,9 @@ from flowlens.operators.ranking import (
     Order, dense_rank_desc, sorted_repeat, top_n, top_one, top_with_ties,
     with_group_stats,
 )
+from flowlens.operators.reach import earliest_arrivals
 
 __all__ = [
-    "Order", "connected_components", "dense_rank_desc", "null_safe_join", "sorted_repeat", "top_n",
-    "top_one", "top_with_ties", "with_group_stats",
+    "Order", "connected_components", "dense_rank_desc", "earliest_arrivals", "null_safe_join",
+    "sorted_repeat", "top_n", "top_one", "top_with_ties", "with_group_stats",
 ]

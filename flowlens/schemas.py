@@ -83,3 +83,7 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("msg_key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
+
+# The same topics from a producer that stamps each message with its packet's id.
+TAGGED_TOPIC_SCHEMA = T.StructType(
+    [f for f in TOPIC_SCHEMA.fields if f.name != "msg_key"] + [T.StructField("packet_id", T.LongType())])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.schemas import TOPIC_SCHEMA
+from flowlens.schemas import TAGGED_TOPIC_SCHEMA, TOPIC_SCHEMA
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -23,14 +23,16 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 def topic_stream(spark: SparkSession, *, topics=None, brokers: str | None = None,
                  starting_offsets: str | None = None, path: str | None = None,
-                 file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+                 file_glob: str | None = None, files_per_trigger: int | None = None,
+                 tagged: bool = False) -> DataFrame:
     """Subscribe to topics as a streaming DataFrame.
 
     With ``brokers`` the Kafka source is used, from ``starting_offsets``
     (Kafka's default, the latest offset, when None). Otherwise ``path`` names
     a file-backed topic log; ``file_glob`` restricts which files of the
     folder belong to it and ``files_per_trigger`` paces the replay.
-    ``topics`` filters to one topic name or a list of names.
+    ``topics`` filters to one topic name or a list of names. ``tagged`` topics
+    name each message's packet in ``packet_id``; in Kafka that is the message key.
     """
     if brokers:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
@@ -38,14 +40,16 @@ def topic_stream(spark: SparkSession, *, topics=None, brokers: str | None = None
         reader = reader.option("subscribe", ",".join(names))
         if starting_offsets:
             reader = reader.option("startingOffsets", starting_offsets)
-        return _from_kafka(reader.load())
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+        stream = _from_kafka(reader.load())
+        packet = F.col("msg_key").cast("string").try_cast("bigint").alias("packet_id")
+        return stream.select("*", packet).drop("msg_key") if tagged else stream
+    schema = TAGGED_TOPIC_SCHEMA if tagged else TOPIC_SCHEMA
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(path)
-    return _only(stream, topics)
+    return _only(reader.parquet(path), topics, schema.names)
 
 
 def topic_batch(spark: SparkSession, *, topics=None, brokers: str | None = None,
@@ -59,8 +63,8 @@ def topic_batch(spark: SparkSession, *, topics=None, brokers: str | None = None,
     return _only(spark.read.schema(TOPIC_SCHEMA).parquet(path), topics)
 
 
-def _only(df: DataFrame, topics) -> DataFrame:
-    df = df.select(*TOPIC_SCHEMA.names)
+def _only(df: DataFrame, topics, columns=tuple(TOPIC_SCHEMA.names)) -> DataFrame:
+    df = df.select(*columns)
     if topics is None:
         return df
     names = [topics] if isinstance(topics, str) else list(topics)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.plans.live_flows import two_way_flows
 from flowlens.plans.messages import decode_messages
 from flowlens.plans.packets import packet_messages
 from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
@@ -22,25 +23,28 @@ from flowlens.sources.jdbc import Database
 from flowlens.sources.topics import publish, topic_stream
 from flowlens.streaming import consumers
 from flowlens.streaming.join import endpoint_join, endpoint_join_bounded
+from flowlens.streaming.reassembly import read_half_log, start_half_log, whole_packets
 from flowlens.streaming.sinks import (
     UpdateLog, settle, settle_distinct, start_append_files, start_update_log,
 )
 
 TOPIC_TABLE = "topic_messages.parquet"
+TAGGED_TABLE = "tagged_messages.parquet"
 #: Archive files read per micro-batch, so that state and watermarks advance during a replay.
 REPLAY_FILES = 1000
 
 
-def archived_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """One topic of the archived table as a stream; the table is a file or a folder.
+def archived_topic(spark: SparkSession, data_dir: str, topic, table: str = TOPIC_TABLE,
+                   tagged: bool = False) -> DataFrame:
+    """Topics of an archived table as a stream; the table is a file or a folder.
 
     A missing table raises, as a stream over nothing would end without rows.
     """
-    path = f"{data_dir}/{TOPIC_TABLE}"
+    path = f"{data_dir}/{table}"
     spark.read.parquet(path)
     # A stream takes a single file only by a pattern; this one matches the table alone.
     return topic_stream(spark, topics=topic, path=f"{path[:-1]}[{path[-1]}]",
-                        files_per_trigger=REPLAY_FILES)
+                        files_per_trigger=REPLAY_FILES, tagged=tagged)
 
 
 def source_messages(spark: SparkSession, data_dir: str, received: bool = False) -> DataFrame:
@@ -202,6 +206,25 @@ def capture_replay_decode(spark, data_dir):
     return run_append(spark, "capture-replay-decode", decoded)
 
 
+def packet_reassembly(spark, data_dir, run_dir=None):
+    """Whole packets rebuilt from both topics, one row per packet id.
+
+    The halves found so far are kept in ``run_dir``; a second call with the
+    same folder reads only new messages and returns the packets of all runs.
+    """
+    pin_utc(spark)
+    run = run_dir or scratch_path(spark, "packet-reassembly")
+    stream = archived_topic(spark, data_dir, [SOURCE_TOPIC, DESTINATION_TOPIC], TAGGED_TABLE,
+                            tagged=True)
+    start_half_log(stream, f"{run}/halves", f"{run}/checkpoint").awaitTermination()
+    return whole_packets(read_half_log(spark, f"{run}/halves"))
+
+
+def live_flow_export(spark, data_dir, run_dir=None):
+    """Two-way flow records of the packets seen on the live topics."""
+    return two_way_flows(packet_reassembly(spark, data_dir, run_dir))
+
+
 def stream_run(spark, data_dir, seconds: int = 60):
     """Launch the four windowed consumers and the endpoint join in turn.
 

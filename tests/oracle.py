@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_flows", "packet_captures", "topic_messages")
+TABLES = ("raw_flows", "packet_captures", "topic_messages", "tagged_messages")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

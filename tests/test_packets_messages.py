@@ -184,3 +184,15 @@ def test_text_after_the_object_voids_a_message_and_numbers_keep_their_text(spark
     texts = ['{"a":"x"} {"b":"y"}', '{"a":"x"} junk }', '{"a":60.50}', '{"a":1e3}', '{"a":"x"} ']
     rows = decode_json_fields(spark.createDataFrame([(t,) for t in texts], "value string"), ["a"])
     assert [r.a for r in rows.collect()] == [None, None, "60.50", "1e3", "x"]
+
+
+def test_brackets_after_the_object_and_nested_numbers(spark):
+    # Deliberately malformed messages, made up for this test.
+    whole = '{"a":"x","b":"{1"}'
+    cases = {whole: "x", whole + "] junk": None, whole + "]": None, whole + "],[{}": None,
+             whole + "," + whole: None, '{"n":{"a":60.0},"a":60.00}': "60.00", '{"a":60.}': None,
+             '{"a":01}': None, "{'b':'a:5','a':-1.50}": "-1.50", '{"a":"' + '\\"' * 30_000 + '","b":1}':
+             '"' * 30_000}
+    df = spark.createDataFrame([(t,) for t in cases], "value string")
+    rows = decode_json_fields(df, ["a", "b"]).collect()
+    assert [r.a for r in rows] == list(cases.values())
