@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import (fingerprints, lines, packing, pieces, quality, scoring, simhash,
+from flowlens.llm import (alignment, fingerprints, lines, packing, pieces, quality, scoring, simhash,
                           substrings, token_counts, topk)
 
 
@@ -87,3 +87,12 @@ def unrepeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_limits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds 4096."""
     return token_counts.count_tokens(_table(spark, sf_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    aligned = alignment.align_tokens(_table(spark, sf_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         "groups_sha256")
