@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import (alignment, fingerprints, lines, packing, pieces, quality, scoring, simhash,
-                          substrings, token_counts, topk)
+from flowlens.llm import (alignment, fingerprints, lines, packing, pieces, quality, rules, scoring,
+                          simhash, substrings, token_counts, topk)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,9 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                          "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality statistics of all documents, and whether they are usual ones together."""
+    docs = _table(spark, sf_dir, "documents")
+    return rules.judge_documents(docs, rules.train_rules(docs, _table(spark, sf_dir, "labels")))
