@@ -11,12 +11,12 @@ token of its group.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from flowlens.llm.tables import saved, unused_name
 
 SPACE = "▁"
 #: Characters of words that a worker remembers between batches.
-REMEMBERED = 8_000_000
+REMEMBERED = 1_000_000
 LINKS = T.ArrayType(T.StructType([T.StructField("a", T.IntegerType()),
                                   T.StructField("b", T.IntegerType()),
                                   T.StructField("times", T.LongType())]))
@@ -51,10 +51,10 @@ def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class Aligner:
-    """Aligns texts word by word; each distinct word is aligned once.
+    """Aligns texts in batches.
 
     Neither tokenizer joins bytes across a single space between two words, so
-    a group never reaches over one.
+    each distinct word is encoded once.
     """
 
     def __init__(self, tokenizer_json: str, model: bytes):
@@ -63,37 +63,48 @@ class Aligner:
         self.octets = [bytes([int(sp.id_to_piece(i)[1:-1], 16)]) if sp.is_byte(i)
                        else sp.id_to_piece(i).replace(SPACE, " ").encode()
                        for i in range(sp.get_piece_size())]
-        self.words: dict[str, tuple | None] = {}
+        n_a = self.bpe.n_vocab
+        self.sizes_a = np.array([len(self.bpe.decode_single_token_bytes(i)) for i in range(n_a)])
+        self.sizes_b = np.array([len(octets) for octets in self.octets])
+        #: Ids as text, by what follows: another of the same kind, or the group's other half or end.
+        self.written = [f"{i}{mark}" for n, end in ((n_a, "|"), (len(self.octets), ";"))
+                        for mark in (",", end) for i in range(n)]
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}
         self.size = 0
 
-    def learn(self, words: list[str]) -> None:
-        """Align words, all at once. A word that a tokenizer doesn't give back has None."""
-        a = [self.bpe.encode_ordinary(" " + word) for word in words]
-        b = self.pieces.encode(words, num_threads=1)
-        whole = [b"".join(map(self.octets.__getitem__, ids)) == f" {word}".encode()
-                 == self.bpe.decode_bytes(other) for word, ids, other in zip(words, b, a)]
-        self.words.update((word, None) for word, fits in zip(words, whole) if not fits)
-        words, a, b = [[x for x, fits in zip(xs, whole) if fits] for xs in (words, a, b)]
-        if not words:
+    def _encode(self, words: list[str]) -> None:
+        """Remember the ids of words that begin and end with a letter or mark."""
+        text = " ".join(words)
+        a = np.array(self.bpe.encode_ordinary(" " + text), "<i4")
+        b = np.array(self.pieces.encode(text, num_threads=1), "<i4")
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        cuts_a, cuts_b = [(np.searchsorted(np.cumsum(sizes[ids]), ends, "right") * 4).tolist()
+                          for sizes, ids in ((self.sizes_a, a), (self.sizes_b, b))]
+        if b"".join(map(self.octets.__getitem__, b.tolist())) != f" {text}".encode():
+            if len(words) == 1:
+                self.words[words[0]] = None
+            else:
+                self._encode(words[:len(words) // 2])
+                self._encode(words[len(words) // 2:])
             return
-        flat_a, flat_b = [i for ids in a for i in ids], [i for ids in b for i in ids]
-        of_a, of_b = group_ends(
-            np.cumsum([len(self.bpe.decode_single_token_bytes(i)) for i in flat_a]),
-            np.cumsum([len(self.octets[i]) for i in flat_b]))
-        cuts_a, cuts_b = [np.append(np.flatnonzero(np.diff(g, prepend=-1)), len(g)).tolist()
-                          for g in (of_a, of_b)]
-        group, at = 0, 0
-        for word, ids, other in zip(words, a, b):
-            at += len(ids)
-            first = group
-            while cuts_a[group] < at:
-                group += 1
-            parts = [(flat_a[cuts_a[g]:cuts_a[g + 1]], flat_b[cuts_b[g]:cuts_b[g + 1]])
-                     for g in range(first, group)]
-            self.words[word] = (len(ids), len(other), len(parts), *_described(parts))
-
-    def align(self, texts: list[str]) -> list[tuple]:
-        """Sizes, groups and links of every text; zeros for one that can't be aligned."""
+        a, b = a.tobytes(), b.tobytes()
+        self.words.update(zip(words, zip(
+            [a[i:j] for i, j in zip([0, *cuts_a], cuts_a)],
+            [b[i:j] for i, j in zip([0, *cuts_b], cuts_b)])))
+
+    def _learn(self, words: set[str]) -> None:
+        self.words.update((word, None) for word in words if SPACE in word)
+        inner, outer = [], []
+        for word in words:
+            if SPACE not in word:
+                (outer if word[:1].isspace() or word[-1:].isspace() else inner).append(word)
+        for start in range(0, len(inner), 1000):
+            self._encode(inner[start:start + 1000])
+        for word in outer:
+            self._encode([word])
+
+    def _ids(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """Both tokenizers' ids of every text; none for one that B doesn't give back."""
         split = [GAP.split(text) if text else [] for text in texts]
         new = {word for words in split for word in words} - self.words.keys()
         self.size += sum(map(len, new))
@@ -101,33 +112,61 @@ class Aligner:
             self.words = {}
             new = {word for words in split for word in words}
             self.size = sum(map(len, new))
-        self.learn(list(new))
-        return [self._joined([self.words[word] for word in words]) for words in split]
-
-    @staticmethod
-    def _joined(words: list[tuple | None]) -> tuple:
-        if not words or None in words:
-            return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        n_a, n_b, n_groups, groups, keys, times = zip(*words)
-        keys, place = np.unique(np.frombuffer(b"".join(keys), np.int64), return_inverse=True)
-        times = np.bincount(place, np.frombuffer(b"".join(times), np.int64)).astype(np.int64)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), keys, times
-
-
-def _described(parts: list[tuple[list[int], list[int]]]) -> tuple[str, bytes, bytes]:
-    """Groups as text, and their links: each pair of ids and how often it occurs."""
-    links: Counter = Counter()
-    for a, b in parts:
-        if len(a) == len(b) == 1:
-            links[a[0] << 32 | b[0]] += 1
-        else:
-            counts = Counter(b).items()
-            for i, n in Counter(a).items():
-                for j, m in counts:
-                    links[i << 32 | j] += n * m
-    text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in parts)
-    return (text, np.fromiter(links, np.int64, len(links)).tobytes(),
-            np.fromiter(links.values(), np.int64, len(links)).tobytes())
+        self._learn(new)
+        for words in split:
+            found = [self.words[word] for word in words]
+            yield (b"", b"") if None in found or not found else tuple(map(b"".join, zip(*found)))
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Align texts: counts (A tokens, B tokens, groups), groups, and links by text.
+
+        Links are distinct rows of text, A id, B id and the times they occur.
+        """
+        ids_a, ids_b = zip(*self._ids(texts))
+        a, b = [np.frombuffer(b"".join(ids), "<i4").astype(np.int64) for ids in (ids_a, ids_b)]
+        ends = [np.cumsum([0, *[len(i) // 4 for i in ids]]) for ids in (ids_a, ids_b)]
+        of_a, of_b = group_ends(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]))
+        last_a, last_b = [np.diff(of, append=-1) != 0 for of in (of_a, of_b)]
+        group_a, group_b = [np.cumsum(last) - last for last in (last_a, last_b)]
+        before_a, before_b = [np.append(0, np.flatnonzero(last) + 1) for last in (last_a, last_b)]
+        groups = np.searchsorted(before_a, ends[0])
+        counts = np.column_stack([np.diff(ends[0]), np.diff(ends[1]), np.diff(groups)])
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + before_b[group_a]] = a + last_a * len(self.sizes_a)
+        written[np.arange(len(b)) + before_a[group_b + 1]] = (
+            b + last_b * len(self.sizes_b) + 2 * len(self.sizes_a))
+        both = (ends[0] + ends[1]).tolist()
+        shown = ["".join(map(self.written.__getitem__, written[i:j].tolist()))[:-1]
+                 for i, j in zip(both, both[1:])]
+        links, times = _links(group_a, a, group_b, b)
+        text = np.searchsorted(groups, links[0], "right") - 1
+        keys, place = np.unique(text << 40 | links[1] << 20 | links[2], return_inverse=True)
+        times = np.bincount(place, times, len(keys)).astype(np.int64)
+        return counts, shown, np.column_stack(
+            [keys >> 40, keys >> 20 & 0xFFFFF, keys & 0xFFFFF]), times
+
+
+def _links(group_a, a, group_b, b) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """Every pair of distinct ids in a group (group, A id, B id), and how often it occurs."""
+    (keys_a, n_a), (keys_b, n_b) = [np.unique(group << 20 | ids, return_counts=True)
+                                    for group, ids in ((group_a, a), (group_b, b))]
+    starts = np.searchsorted(keys_b >> 20, np.arange(group_b[-1] + 2 if len(b) else 1))
+    group = keys_a >> 20
+    partners = np.diff(starts)[group]
+    left = np.repeat(np.arange(len(keys_a)), partners)
+    right = np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners - starts[group], partners)
+    return (group[left], keys_a[left] & 0xFFFFF, keys_b[right] & 0xFFFFF), n_a[left] * n_b[right]
+
+
+def _portions(batch: pa.RecordBatch, size: int = 500_000) -> Iterator[list[pa.Array]]:
+    """The columns of parts of a batch that hold about ``size`` bytes of text, or one text."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(False) + 1000)
+    start = 0
+    while start < batch.num_rows:
+        before = filled[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(filled, before + size, "right")))
+        yield batch.slice(start, end - start).columns
+        start = end
 
 
 @lru_cache(maxsize=1)
@@ -160,18 +199,15 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None,
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                ids, texts = batch.slice(start, 500).columns
-                n_a, n_b, n_groups, groups, keys, times = zip(*aligner.align(texts.to_pylist()))
-                offsets = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-                keys = np.concatenate(keys)
+            for ids, texts in _portions(batch):
+                counts, groups, links, times = aligner.align(texts.to_pylist())
+                offsets = np.searchsorted(links[:, 0], np.arange(len(ids) + 1)).astype(np.int32)
                 pairs = pa.StructArray.from_arrays(
-                    [pa.array((keys >> 32).astype(np.int32)),
-                     pa.array((keys & 0xFFFFFFFF).astype(np.int32)),
-                     pa.array(np.concatenate(times))], ["a", "b", "times"])
+                    [*[pa.array(links[:, i].astype(np.int32)) for i in (1, 2)], pa.array(times)],
+                    ["a", "b", "times"])
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *[pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)],
-                     pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pairs)],
+                    [ids, *[pa.array(n) for n in counts.T], pa.array(groups, pa.string()),
+                     pa.ListArray.from_arrays(offsets, pairs)],
                     ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     schema = T.StructType([docs.schema["doc_id"], *[T.StructField(c, T.LongType())
