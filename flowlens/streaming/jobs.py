@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.plans.live_flows import two_way_flows
 from flowlens.plans.messages import decode_messages
@@ -20,12 +21,12 @@ from flowlens.plans.packets import packet_messages
 from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
 from flowlens.session import pin_utc, scratch_path
 from flowlens.sources.jdbc import Database
-from flowlens.sources.topics import publish, topic_stream
+from flowlens.sources.topics import publish, topic_batch, topic_stream
 from flowlens.streaming import consumers
-from flowlens.streaming.join import endpoint_join, endpoint_join_bounded
+from flowlens.streaming.join import endpoint_join, endpoint_join_bounded, fixed_grid
 from flowlens.streaming.reassembly import read_half_log, start_half_log, whole_packets
 from flowlens.streaming.sinks import (
-    UpdateLog, settle, settle_distinct, start_append_files, start_update_log,
+    UpdateLog, print_finished, settle, settle_distinct, start_append_files, start_update_log,
 )
 
 TOPIC_TABLE = "topic_messages.parquet"
@@ -115,11 +116,39 @@ def stream_window_settle(spark, data_dir):
     return stream_sources_per_protocol(spark, data_dir)
 
 
-def stream_watermarked_windows(spark, data_dir, watermark: str = "90 seconds"):
-    """Stream job 1 on send time with a watermark that closes old windows."""
-    return _settled(spark, data_dir, "watermarked-windows",
-                    lambda m: consumers.sources_per_protocol(m, watermark=watermark),
-                    ["start", "protocol"], _S1)
+def replay_in_order(spark: SparkSession, data_dir: str, topic: str, steps: int) -> DataFrame:
+    """One archived topic as a stream of ``steps`` micro-batches in order of arrival.
+
+    Messages are cut by their offset within their partition. Parts are written
+    one after the other, which is the order in which a file stream reads them.
+    """
+    run = scratch_path(spark, "replay")
+    archive = topic_batch(spark, topics=topic, path=f"{data_dir}/{TOPIC_TABLE}")
+    spans = archive.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end"))
+    step = F.floor((F.col("msg_offset") - F.col("first")) * steps / (F.col("end") - F.col("first")))
+    (archive.join(spans, "msg_partition").withColumn("step", step).drop("first", "end")
+     .write.partitionBy("step").parquet(f"{run}/parts"))
+    parts = spark.read.parquet(f"{run}/parts")
+    for n in range(steps):
+        parts.where(F.col("step") == n).drop("step").coalesce(1).write.mode("append").parquet(
+            f"{run}/archive")
+    return topic_stream(spark, path=f"{run}/archive", files_per_trigger=1)
+
+
+def stream_watermarked_windows(spark, data_dir, watermark: str = "10 seconds", steps: int = 20):
+    """Stream job 1 on send time with a watermark that closes old windows.
+
+    The archive is replayed in ``steps`` parts. After each, windows that ended
+    more than ``watermark`` before the latest message are closed: their state is
+    freed, and messages that still come for them are dropped.
+    """
+    pin_utc(spark)
+    messages = decode_messages(replay_in_order(spark, data_dir, SOURCE_TOPIC, steps), "src",
+                               keep=("msg_partition", "msg_offset", "msg_ts"))
+    windows = consumers.sources_per_protocol(messages, watermark=watermark)
+    return settle(run_update_log(spark, "watermarked-windows", windows),
+                  ["start", "protocol"]).select(*_S1)
 
 
 def live_sources_per_protocol(spark, data_dir):
@@ -173,14 +202,27 @@ def stream_protocols_distinct(spark, data_dir):
         .select("start", "end", "distinct_protocols")
 
 
-def stream_endpoint_join(spark, data_dir):
+def stream_endpoint_join(spark, data_dir, run_dir=None, grid: int | None = None,
+                         every: str = "10 seconds"):
     """Every source/destination message pair on one address, over all history.
 
-    Every address is spread over a grid of tasks.
+    Micro-batches start ``every`` so often until all messages are read. Each
+    pair is written once, and the first new ones are printed. ``grid`` is the
+    number of parts that a busy address is cut into on either side; it is kept
+    in ``run_dir``, where a second call resumes.
     """
     pin_utc(spark)
-    pairs = endpoint_join(source_messages(spark, data_dir), destination_messages(spark, data_dir))
-    return run_append(spark, "endpoint-join", pairs)
+    run = run_dir or scratch_path(spark, "endpoint-join")
+    pairs = endpoint_join(source_messages(spark, data_dir), destination_messages(spark, data_dir),
+                          grid=fixed_grid(spark, run, grid))
+    query = start_append_files(pairs, f"{run}/out", f"{run}/checkpoint",
+                               trigger={"processingTime": every})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    print_finished(spark, f"{run}/out", pairs.schema, f"{run}/printed")
+    return spark.read.schema(pairs.schema).parquet(f"{run}/out")
 
 
 def stream_endpoint_join_bounded(spark, data_dir, bound: str = "10 seconds"):

@@ -12,7 +12,7 @@ same result whether or not a batch was written twice.
 from __future__ import annotations
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,3 +109,19 @@ def start_console(stream: DataFrame, *, checkpoint: str | None = None,
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def print_finished(spark: SparkSession, path: str, schema: T.StructType, checkpoint: str,
+                   rows: int = 20) -> None:
+    """Print the first rows of what a file sink has finished since the last call, cells whole.
+
+    Rows come from the sink's files, so a query with state behind them is not
+    run again, and only the printed rows reach the driver.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
+    finished = spark.readStream.schema(schema).parquet(path)
+    (finished.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())

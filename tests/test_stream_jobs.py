@@ -35,7 +35,7 @@ def test_unbounded_join_size_equals_match_counts(spark, data_root, which):
     data = f"{data_root}/{which}"
     con = duck(data)
     expected = con.execute(f"SELECT sum(pairs) FROM ({messages.ENDPOINT_MATCH_COUNTS_SQL})").fetchall()[0][0]
-    pairs = stream_jobs.stream_endpoint_join(spark, data)
+    pairs = stream_jobs.stream_endpoint_join(spark, data, every="0 seconds")
     assert pairs.count() == expected
     assert pairs.where("src_ip IS NULL OR src_ip <> dst_ip").count() == 0
 
@@ -80,3 +80,29 @@ def test_second_call_resumes_from_the_run_folder(spark, odd, tmp_path):
     assert_same(resumed, duck(odd), consumers.TCP_BYTES_SQL)
     log = spark.read.parquet(f"{run}/stream_query2")
     assert {r.batch_id for r in log.select("batch_id").distinct().collect()} == {0, 1}
+
+
+def test_endpoint_join_fires_on_a_timer_prints_pairs_and_keeps_its_grid(spark, odd, tmp_path, capsys):
+    run = str(tmp_path)
+    pairs = stream_jobs.stream_endpoint_join(spark, odd, run_dir=run, grid=2, every="1 second")
+    n = pairs.count()
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed and "join_timestamp" in printed and n > 0
+    with pytest.raises(ValueError):
+        stream_jobs.stream_endpoint_join(spark, odd, run_dir=run, grid=3)
+    again = stream_jobs.stream_endpoint_join(spark, odd, run_dir=run, every="0 seconds")
+    assert again.count() == n
+    assert "join_timestamp" not in capsys.readouterr().out
+
+
+def test_watermark_drops_only_late_messages(spark, sf01):
+    """Messages are lost only to windows that closed before they came."""
+    found = {(r.start, r.protocol): r.different_src_ip
+             for r in stream_jobs.stream_watermarked_windows(spark, sf01).collect()}
+    full = {(r.start, r.protocol): r.different_src_ip
+            for r in stream_jobs.stream_sources_per_protocol(spark, sf01).collect()}
+    assert found.keys() <= full.keys() and all(found[k] <= full[k] for k in found)
+    dropped = sum(full.values()) - sum(found.values())
+    assert 0 < dropped < 0.02 * sum(full.values())
+    assert sum(stream_jobs.stream_watermarked_windows(spark, sf01, watermark="1 day").toPandas()
+               .different_src_ip) == sum(full.values())
