@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions import numeric_text
+from flowlens.plans.messages import decoded_sql
 
 
 def _timed(messages: DataFrame, time_col: str, watermark: str | None) -> DataFrame:
@@ -124,7 +125,6 @@ def length_spread(messages: DataFrame, width: str = "15 seconds", time_col: str
 # DuckDB references: the final result of each consumer over the whole
 # source topic, as a batch aggregate over a view named topic_messages.
 def _windowed_sql(seconds: int, select: str, where: str = "", group: str = "") -> str:
-    from flowlens.plans.messages import decoded_sql
     w = f"CAST(floor(epoch_us(msg_ts) / {seconds}000000) AS BIGINT) * {seconds}000000"
     return (f"SELECT make_timestamp(w) AS start, make_timestamp(w + {seconds}000000) AS \"end\", "
             f"{select} FROM (SELECT *, {w} AS w FROM ({decoded_sql('src')}) {where}) "
@@ -143,3 +143,17 @@ LENGTH_SPREAD_BY_PORT_SQL = _windowed_sql(
     15, "src_port, stddev_samp(TRY_CAST(length AS DOUBLE)) AS stddev_length", group=", src_port")
 LENGTH_SPREAD_SQL = _windowed_sql(
     15, "stddev_samp(TRY_CAST(length AS DOUBLE)) AS stddev_length", group=", src_port")
+
+# DuckDB reference over a view named topic_messages: messages arrive in 20 parts
+# by offset; after each, windows close 10 seconds behind the latest message.
+WATERMARKED_WINDOWS_SQL = f"""WITH m AS (
+  SELECT *, (msg_offset - min(msg_offset) OVER p) * 20
+            // (max(msg_offset) OVER p + 1 - min(msg_offset) OVER p) AS step,
+         time_bucket(INTERVAL 10 SECOND, msg_ts) AS w
+  FROM ({decoded_sql('src')}) WINDOW p AS (PARTITION BY msg_partition)),
+closed AS (SELECT step + 1 AS step, max(max(msg_ts)) OVER (ORDER BY step) - INTERVAL 10 SECOND AS until
+           FROM m GROUP BY step)
+SELECT timezone('UTC', w) AS start, timezone('UTC', w + INTERVAL 10 SECOND) AS end,
+       count(src_ip) AS different_src_ip, protocol
+FROM m LEFT JOIN closed USING (step)
+WHERE until IS NULL OR w + INTERVAL 10 SECOND > until GROUP BY w, protocol"""

@@ -116,39 +116,44 @@ def stream_window_settle(spark, data_dir):
     return stream_sources_per_protocol(spark, data_dir)
 
 
-def replay_in_order(spark: SparkSession, data_dir: str, topic: str, steps: int) -> DataFrame:
-    """One archived topic as a stream of ``steps`` micro-batches in order of arrival.
+def arrival_parts(spark: SparkSession, data_dir: str, topic: str, steps: int) -> DataFrame:
+    """One archived topic with the ``step`` (from 0) in which each message arrived.
 
-    Messages are cut by their offset within their partition. Parts are written
-    one after the other, which is the order in which a file stream reads them.
+    Messages are cut by their offset within their partition, and stored by step.
     """
-    run = scratch_path(spark, "replay")
     archive = topic_batch(spark, topics=topic, path=f"{data_dir}/{TOPIC_TABLE}")
     spans = archive.groupBy("msg_partition").agg(
         F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end"))
     step = F.floor((F.col("msg_offset") - F.col("first")) * steps / (F.col("end") - F.col("first")))
+    path = scratch_path(spark, "arrivals")
     (archive.join(spans, "msg_partition").withColumn("step", step).drop("first", "end")
-     .write.partitionBy("step").parquet(f"{run}/parts"))
-    parts = spark.read.parquet(f"{run}/parts")
-    for n in range(steps):
-        parts.where(F.col("step") == n).drop("step").coalesce(1).write.mode("append").parquet(
-            f"{run}/archive")
-    return topic_stream(spark, path=f"{run}/archive", files_per_trigger=1)
+     .write.partitionBy("step").parquet(path))
+    return spark.read.parquet(path)
 
 
 def stream_watermarked_windows(spark, data_dir, watermark: str = "10 seconds", steps: int = 20):
     """Stream job 1 on send time with a watermark that closes old windows.
 
-    The archive is replayed in ``steps`` parts. After each, windows that ended
-    more than ``watermark`` before the latest message are closed: their state is
-    freed, and messages that still come for them are dropped.
+    Archived messages arrive in ``steps`` parts while the query runs. After each
+    part, windows that ended more than ``watermark`` before the latest message
+    close: their state is freed, and messages that still come for them are
+    dropped.
     """
     pin_utc(spark)
-    messages = decode_messages(replay_in_order(spark, data_dir, SOURCE_TOPIC, steps), "src",
-                               keep=("msg_partition", "msg_offset", "msg_ts"))
+    run = scratch_path(spark, "watermarked-windows")
+    parts = arrival_parts(spark, data_dir, SOURCE_TOPIC, steps)
+    parts.where("step is null").drop("step").write.parquet(f"{run}/topic")
+    messages = decode_messages(topic_stream(spark, path=f"{run}/topic"), "src", keep=("msg_ts",))
     windows = consumers.sources_per_protocol(messages, watermark=watermark)
-    return settle(run_update_log(spark, "watermarked-windows", windows),
-                  ["start", "protocol"]).select(*_S1)
+    log = UpdateLog(path=f"{run}/log")
+    query = start_update_log(windows, log, f"{run}/checkpoint", trigger={"processingTime": "0 seconds"})
+    try:
+        for step in range(steps):
+            parts.where(F.col("step") == step).drop("step").write.mode("append").parquet(f"{run}/topic")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return settle(log.read(spark, windows.schema), ["start", "protocol"]).select(*_S1)
 
 
 def live_sources_per_protocol(spark, data_dir):

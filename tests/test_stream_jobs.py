@@ -96,13 +96,8 @@ def test_endpoint_join_fires_on_a_timer_prints_pairs_and_keeps_its_grid(spark, o
 
 
 def test_watermark_drops_only_late_messages(spark, sf01):
-    """Messages are lost only to windows that closed before they came."""
-    found = {(r.start, r.protocol): r.different_src_ip
-             for r in stream_jobs.stream_watermarked_windows(spark, sf01).collect()}
-    full = {(r.start, r.protocol): r.different_src_ip
-            for r in stream_jobs.stream_sources_per_protocol(spark, sf01).collect()}
-    assert found.keys() <= full.keys() and all(found[k] <= full[k] for k in found)
-    dropped = sum(full.values()) - sum(found.values())
-    assert 0 < dropped < 0.02 * sum(full.values())
-    assert sum(stream_jobs.stream_watermarked_windows(spark, sf01, watermark="1 day").toPandas()
-               .different_src_ip) == sum(full.values())
+    found = stream_jobs.stream_watermarked_windows(spark, sf01)
+    assert_same(found, duck(sf01), consumers.WATERMARKED_WINDOWS_SQL)
+    everything = stream_jobs.stream_sources_per_protocol(spark, sf01)
+    dropped = [df.agg({"different_src_ip": "sum"}).first()[0] for df in (everything, found)]
+    assert dropped[0] > dropped[1]
