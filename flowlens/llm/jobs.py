@@ -62,7 +62,7 @@ def cleaned_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentencepiece ids of every document, and the hash of the text decoded from them."""
     encoded = pieces.encode_pieces(_table(spark, sf_dir, "documents"))
-    return pieces.with_decoded(encoded).select(
+    return encoded.select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids",
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

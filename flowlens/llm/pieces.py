@@ -26,6 +26,9 @@ SPACE = "▁"
 BYTE_SCORE = -20.0
 #: Stands for a space mark that the text itself holds, which no piece may cover.
 LITERAL = "\ue000"
+#: Words that a worker remembers between texts.
+REMEMBERED = 200_000
+
 
 class PieceCoder:
     """Encodes texts into piece ids and back, exactly.
@@ -53,7 +56,7 @@ class PieceCoder:
             score = -math.log(2 + min(-scores[i], len(size))) if ranked else scores[i]
             self.automaton.add_word(self.text[i], (i, len(self.text[i]), score))
         self.automaton.make_automaton()
-        self.words = WordCache(lambda word: np.array(self.segment(word), "<i4").tobytes())
+        self.words = WordCache(lambda word: np.array(self.segment(word), "<i4").tobytes(), REMEMBERED)
 
     def segment(self, word: str) -> list[int]:
         """Best-scoring piece ids of a word, its leading space mark added.
@@ -121,36 +124,24 @@ def _vocabulary(df: DataFrame, model: str | None):
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of piece ids) of every whole text.
+    """``doc_id``, ``ids`` (array of piece ids) and ``decoded`` of every whole text.
 
     ``model`` is the path of a sentencepiece model with byte fallback
-    (default: ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``). NULL and empty
-    texts have no ids. Rows are encoded one by one, repeated ones alike; other
-    columns are not read.
+    (default: ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``). Ids have the best
+    total score under ``PieceCoder``'s scores; for a BPE model they differ from
+    those that the library's own merging gives. ``decoded`` is the text read back
+    from the ids. NULL and empty texts have no ids. Rows are encoded one by one,
+    repeated ones alike; other columns are not read.
     """
     vocabulary = _vocabulary(docs, model)
 
-    @F.pandas_udf("array<int>")
-    def encode(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def coded(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _coder(vocabulary.value)
         for texts in series:
-            yield pd.Series([coder.encode(t) for t in texts], dtype=object)
-
-    return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
-
-
-def with_decoded(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text of each row's piece ``ids``; NULL gives an empty text.
-
-    A column of that name is replaced.
-    """
-    vocabulary = _vocabulary(encoded, model)
-
-    @F.pandas_udf("string")
-    def decode(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(vocabulary.value)
-        for rows in series:
-            yield pd.Series([coder.decode(ids) if ids is not None else "" for ids in rows],
-                            dtype=object)
+            ids = [coder.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(map(coder.decode, ids), dtype=object)})
 
-    return encoded.withColumn("decoded", decode("ids"))
+    return docs.select("doc_id", coded(F.coalesce("text", F.lit(""))).alias("coded")).select(
+        "doc_id", "coded.ids", "coded.decoded")

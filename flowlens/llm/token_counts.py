@@ -1,8 +1,10 @@
 """Token counts of a sentencepiece BPE vocabulary by rank-synchronous merging.
 
-The distinct words of a batch lie end to end in one array of symbols. Every
-round looks up all neighbouring pairs at once and merges, in each word, the
-pair of lowest rank; words without a pair left are counted and leave.
+The distinct words of a batch lie end to end in one array of symbols, cut
+wherever no piece holds the two characters on either side: scripts without
+spaces then give short parts too. Every round looks up all neighbouring pairs at
+once and merges, in each part, the pair of lowest rank; parts without a pair left
+are counted and leave.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from flowlens.llm.subwords import GAP, read_file
 SPACE = "▁"
 #: Words remembered by a worker between batches.
 REMEMBERED = 1_000_000
-#: Longer words (runs of characters without a gap) are left to the library:
-#: merging one pair a round would take time in the square of their length.
-LONGEST = 1_000
+#: Longer parts are left to the library: each round reads a whole part, so time
+#: grows faster than its length. Only runs such as encoded data are that long.
+LONGEST = 10_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -56,24 +58,36 @@ class PieceCounter:
                 one_by_one.update(p for p in (left, right)
                                   if p is not None and scores[p] <= scores[i])
         self.keys, self.ranks, self.merged = np.array(sorted(pairs), np.int64).T
+        neighbours = {ord(a) << 32 | ord(b) for piece in self.pieces for a, b in zip(piece, piece[1:])}
+        self.neighbours = np.array(sorted(neighbours), np.int64)
         self.alone = np.zeros(self.size, bool)
         self.alone[list(one_by_one)] = True
 
-    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols, word starts, and pieces beyond one per symbol of each word."""
+    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols, starts of parts, pieces beyond one per symbol of each part, words' first parts."""
         text = "".join(words)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        pairs = codes[:-1] << 32 | codes[1:]
+        found = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+        cut = np.append(True, self.neighbours[found] != pairs)
+        cut[first] = True
+        starts = np.flatnonzero(cut)
         distinct, place = np.unique(codes, return_inverse=True)
         known = np.array([self.pieces.get(chr(c), -1) for c in distinct], np.int64)
         extra = np.array([len(chr(c).encode()) - 1 for c in distinct], np.int64) * (known < 0)
-        return known[place], starts, np.add.reduceat(extra[place], starts)
+        return (known[place], starts, np.add.reduceat(extra[place], starts),
+                np.searchsorted(starts, first))
+
+    def _longest(self, word: str) -> int:
+        """Characters in the longest part of a word."""
+        return int(np.diff(self._symbols([word])[1], append=len(word)).max())
 
     def count(self, words: list[str]) -> np.ndarray:
         """Pieces of each (non-empty) word."""
-        symbols, starts, counts = self._symbols(words)
-        rows = np.arange(len(words))
+        symbols, starts, counts, first_part = self._symbols(words)
+        rows = np.arange(len(starts))
         while len(symbols):
             lengths = np.diff(np.append(starts, len(symbols)))
             keys = np.append(symbols[:-1] * self.size + symbols[1:], -1)
@@ -101,7 +115,7 @@ class PieceCounter:
             left = np.add.reduceat(keep, starts, dtype=np.int64)[~done]
             rows = rows[~done]
             starts = np.concatenate([[0], np.cumsum(left)[:-1]]) if len(left) else left
-        return counts
+        return np.add.reduceat(counts, first_part)
 
     def count_texts(self, texts: Iterable[str]) -> list[int]:
         """Pieces of each text; each distinct word is counted once."""
@@ -110,12 +124,12 @@ class PieceCounter:
         if len(self.counts) + len(new) > REMEMBERED:
             self.counts = {}
             new = list({word for words in split for word in words})
-        short = [word for word in new if len(word) <= LONGEST]
-        if short:
-            marked = [SPACE + word.replace(" ", SPACE) for word in short]
-            self.counts.update(zip(short, self.count(marked).tolist()))
-        self.counts.update((word, len(self.library.encode(word)))
-                           for word in new if len(word) > LONGEST)
+        marked = {word: SPACE + word.replace(" ", SPACE) for word in new}
+        endless = {word for word in new if len(word) > LONGEST and self._longest(marked[word]) > LONGEST}
+        self.counts.update((word, len(self.library.encode(word))) for word in endless)
+        new = [word for word in new if word not in endless]
+        if new:
+            self.counts.update(zip(new, self.count([marked[word] for word in new]).tolist()))
         return [sum(map(self.counts.__getitem__, words)) for words in split]
 
 

@@ -178,12 +178,43 @@ def test_lines_shown_by_many_sites_go(spark, empty):
 
 def test_pieces_round_trip(docs, empty):
     texts = _texts()
-    for row in pieces.with_decoded(pieces.encode_pieces(docs)).collect():
+    for row in pieces.encode_pieces(docs).collect():
         if row.doc_id is not None:
             assert row.decoded == (texts[row.doc_id] or "")
     assert pieces.encode_pieces(empty).count() == 0
 
 
+def test_pieces_have_the_best_score_of_all_segmentations():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        coder = pieces.PieceCoder(file.read())
+    scores = {piece: score for piece, (_, _, score) in coder.automaton.items()}
+    rng = random.Random(8)
+    for _ in range(200):
+        word = "".join(rng.choices("theingaor", k=rng.randint(1, 9)))
+        marked = pieces.SPACE + word
+        best = -np.inf
+        for cuts in itertools.product([False, True], repeat=len(word)):
+            at = [0, *[i + 1 for i, cut in enumerate(cuts) if cut], len(marked)]
+            best = max(best, sum(scores.get(marked[i:j], -np.inf) for i, j in zip(at, at[1:])))
+        assert sum(scores[coder.text[i]] for i in coder.segment(word)) == pytest.approx(best)
+
+
+def test_long_texts_without_spaces_are_merged_like_any_other():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        counter = token_counts.PieceCounter(file.read())
+    rng = random.Random(9)
+    long = ["".join(rng.choices(letters, k=n)) for letters, n in (
+        ("中文字的一是不了人我在有他这", 30_000), ("のはがをにでとアイウ", 30_000), ("a", 9_000), ("theingaorstl", 2_000),
+        ("theingaorstl", 12_000))]
+    expected = [len(library.encode(text)) for text in long]
+    assert counter.count_texts(long) == expected
+    marked = [token_counts.SPACE + text for text in long[:-1]]
+    assert counter.count(marked).tolist() == expected[:-1]
+    assert [counter._longest(text) > token_counts.LONGEST for text in marked] == [False] * 4
+
+
 def test_token_counts_match_the_library(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
