@@ -16,13 +16,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlens.llm.subwords import GAP, byte_level_encoding, read_file
+from flowlens.llm.subwords import GAP, byte_level_encoding, read_file, text_portions
 from flowlens.llm.tables import saved, unused_name
 
 SPACE = "▁"
@@ -158,17 +157,6 @@ def _links(group_a, a, group_b, b) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
     return (group[left], keys_a[left] & 0xFFFFF, keys_b[right] & 0xFFFFF), n_a[left] * n_b[right]
 
 
-def _portions(batch: pa.RecordBatch, size: int = 500_000) -> Iterator[list[pa.Array]]:
-    """The columns of parts of a batch that hold about ``size`` bytes of text, or one text."""
-    filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(False) + 1000)
-    start = 0
-    while start < batch.num_rows:
-        before = filled[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(filled, before + size, "right")))
-        yield batch.slice(start, end - start).columns
-        start = end
-
-
 @lru_cache(maxsize=1)
 def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
     return Aligner(tokenizer_json, model)
@@ -199,7 +187,7 @@ def align_tokens(docs: DataFrame, tokenizer: str | None = None,
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            for ids, texts in _portions(batch):
+            for ids, texts in text_portions(batch):
                 counts, groups, links, times = aligner.align(texts.to_pylist())
                 offsets = np.searchsorted(links[:, 0], np.arange(len(ids) + 1)).astype(np.int32)
                 pairs = pa.StructArray.from_arrays(

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flowlens.llm.subwords import GAP, WordCache, read_file
+from flowlens.llm.subwords import GAP, WordCache, read_file, text_portions
 
 SPACE = "▁"
 #: Log-probability of one byte of a character that no piece covers.
@@ -135,13 +135,17 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     """
     vocabulary = _vocabulary(docs, model)
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def coded(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(vocabulary.value)
-        for texts in series:
-            ids = [coder.encode(text) for text in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "decoded": pd.Series(map(coder.decode, ids), dtype=object)})
-
-    return docs.select("doc_id", coded(F.coalesce("text", F.lit(""))).alias("coded")).select(
-        "doc_id", "coded.ids", "coded.decoded")
+        for batch in batches:
+            for doc_ids, texts in text_portions(batch):
+                ids = [coder.encode(text or "") for text in texts.to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids, pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                     pa.array(map(coder.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
+
+    schema = T.StructType([docs.schema["doc_id"],
+                           T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+    return docs.select("doc_id", "text").mapInArrow(coded, schema)

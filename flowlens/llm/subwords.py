@@ -8,7 +8,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 #: Single spaces with a non-space character on either side.
@@ -62,3 +66,14 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
 def read_file(spark, path: str) -> bytes:
     """A vocabulary file's bytes, read by Spark so that any store will do."""
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
+
+
+def text_portions(batch: pa.RecordBatch, size: int = 500_000) -> Iterator[list[pa.Array]]:
+    """The columns of parts of a batch (its second is text) with about ``size`` bytes, or one row."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(False) + 1000)
+    start = 0
+    while start < batch.num_rows:
+        before = filled[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(filled, before + size, "right")))
+        yield batch.slice(start, end - start).columns
+        start = end
