@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.operators.joins import null_safe_join
-from flowlens.session import scratch_path
+from flowlens.session import written_once
 
 
 @dataclass(frozen=True)
@@ -147,20 +147,18 @@ def dense_rank_desc(df: DataFrame, keys, value: str, rank: str = "rank",
     distinct values.
     """
     gk = [f"_g{i}" for i in range(len(keys))]
-    distinct = (df.where(F.col(value).isNotNull())
-                .select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(value).alias("_v"))
-                .distinct())
+    distinct = written_once(
+        df.where(F.col(value).isNotNull())
+        .select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(value).alias("_v"))
+        .distinct(), "rank-values")
     if buckets is None:
         largest = distinct.groupBy(*gk).count().agg(F.max("count")).first()[0] or 0
         buckets = max(1, -(-largest // RANK_BUCKET_VALUES))
     fractions = [i / buckets for i in range(1, buckets)]
     # Approximate quantiles depend on the order partial summaries merge in,
     # so the bounds are written once and every later step reads that copy.
-    bounds_path = scratch_path(df.sparkSession, "rank-bounds")
-    distinct.groupBy(*gk).agg(
-        F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds")
-    ).write.parquet(bounds_path)
-    bounds = df.sparkSession.read.parquet(bounds_path)
+    bounds = written_once(distinct.groupBy(*gk).agg(
+        F.percentile_approx("_v", fractions, 10 * buckets).alias("_bounds")), "rank-bounds")
     bucketed = null_safe_join(distinct, bounds, gk).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b > F.col("_v")))).drop("_bounds")
     local = bucketed.withColumn("_local", F.row_number().over(

@@ -43,8 +43,8 @@ def _feature_names(df: DataFrame) -> list[str]:
 
 
 def application_label(col="application_protocol"):
-    """Application label with case and surrounding white space folded."""
-    return F.upper(F.trim(F.col(col)))
+    """Application label with case and outer spaces folded; NULL for a blank one."""
+    return F.nullif(F.upper(F.trim(F.col(col))), F.lit(""))
 
 
 def train_app_classifier(labelled: DataFrame, trees: int = 20, depth: int = 10, seed: int = 7):
