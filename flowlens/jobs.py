@@ -15,9 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.plans import cleaning, hosts, messages, models, packets, reports, trusted
+from flowlens.plans import (
+    capacity, cleaning, hosts, messages, models, networks, packets, reports, trusted,
+)
 from flowlens.schemas import EXPORT_TYPES
-from flowlens.session import pin_utc, scratch_path
+from flowlens.session import pin_utc, scratch_path, written_once
 from flowlens.sources.catalog import read_table_as, table_replace
 from flowlens.sources.flows import read_flow_csv
 from flowlens.sources.jdbc import Database, jdbc_overwrite, jdbc_read
@@ -266,6 +268,27 @@ def fanout_episodes(spark, data_dir):
     return hosts.fanout_episodes(packet_captures(spark, data_dir))
 
 
+def host_inventory(spark, data_dir):
+    return networks.host_inventory(trusted.usable_flows(raw_flows(spark, data_dir)))
+
+
+def heavy_networks(spark, data_dir):
+    return networks.heavy_networks(packet_captures(spark, data_dir))
+
+
+# Capacity -----------------------------------------------------------------------
+
+def link_load_report(spark, data_dir):
+    flows = trusted.trusted_flows(raw_flows(spark, data_dir))
+    return capacity.link_load_report(written_once(
+        flows.select("flowStart", "flowEnd", "octetTotalCount"), "flow-spans"))
+
+
+def traffic_forecast(spark, data_dir):
+    pin_utc(spark)
+    return capacity.traffic_forecast(trusted.trusted_flows(raw_flows(spark, data_dir)))
+
+
 # Batch side ----------------------------------------------------------------
 
 def write_reports(flows: DataFrame, db=None) -> list[str]:

@@ -15,15 +15,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.plans.applications import application_mix
 from flowlens.plans.live_flows import two_way_flows
 from flowlens.plans.messages import decode_messages
 from flowlens.plans.packets import packet_messages
+from flowlens.plans.trusted import trusted_flows
 from flowlens.schemas import DESTINATION_TOPIC, SOURCE_TOPIC
 from flowlens.session import pin_utc, scratch_path
 from flowlens.sources.jdbc import Database
 from flowlens.sources.topics import publish, topic_batch, topic_stream
 from flowlens.streaming import consumers
 from flowlens.streaming.join import endpoint_join, endpoint_join_bounded, fixed_grid
+from flowlens.streaming.ledger import host_traffic
 from flowlens.streaming.reassembly import read_half_log, start_half_log, whole_packets
 from flowlens.streaming.sinks import (
     UpdateLog, print_finished, settle, settle_distinct, start_append_files, start_update_log,
@@ -31,6 +34,7 @@ from flowlens.streaming.sinks import (
 
 TOPIC_TABLE = "topic_messages.parquet"
 TAGGED_TABLE = "tagged_messages.parquet"
+FLOW_TABLE = "raw_flows.parquet"
 #: Archive files read per micro-batch, so that state and watermarks advance during a replay.
 REPLAY_FILES = 1000
 
@@ -43,11 +47,15 @@ def archived_topic(spark: SparkSession, data_dir: str, topic, table: str = TOPIC
     """
     path = f"{data_dir}/{table}"
     spark.read.parquet(path)
-    # A stream takes a single file only by a pattern; this one matches the table alone.
-    return topic_stream(spark, topics=topic, path=f"{path[:-1]}[{path[-1]}]",
+    return topic_stream(spark, topics=topic, path=_pattern(path),
                         files_per_trigger=REPLAY_FILES, tagged=tagged)
 
 
+def _pattern(path: str) -> str:
+    """A pattern that matches this path alone: a stream takes a single file only by a pattern."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def source_messages(spark: SparkSession, data_dir: str, received: bool = False) -> DataFrame:
     """Decoded source-topic stream replayed from the archived topic table."""
     stream = archived_topic(spark, data_dir, SOURCE_TOPIC)
@@ -272,6 +280,27 @@ def live_flow_export(spark, data_dir, run_dir=None):
     return two_way_flows(packet_reassembly(spark, data_dir, run_dir))
 
 
+def live_application_mix(spark, data_dir, run_dir=None):
+    """Live packets and bytes per minute and application, by the flow history's ports."""
+    history = trusted_flows(spark.read.parquet(f"{data_dir}/{FLOW_TABLE}"))
+    return application_mix(packet_reassembly(spark, data_dir, run_dir), history)
+
+
+def host_traffic_ledger(spark, data_dir, run_dir=None, db=None):
+    """What each host sent and received per day, from a flow export that keeps arriving.
+
+    Each micro-batch appends the accounts it changed to ``host_traffic``; the
+    ledger is the latest state of each. With the same ``run_dir``, a second call
+    reads only new files.
+    """
+    pin_utc(spark)
+    path = f"{data_dir}/{FLOW_TABLE}"
+    lines = (spark.readStream.schema(spark.read.parquet(path).schema)
+             .option("maxFilesPerTrigger", REPLAY_FILES).parquet(_pattern(path)))
+    log = run_update_log(spark, "host_traffic", host_traffic(lines), run_dir, db)
+    return settle(log, ["ip", "day"])
+
+
 def stream_run(spark, data_dir, seconds: int = 60):
     """Launch the four windowed consumers and the endpoint join in turn.
 
