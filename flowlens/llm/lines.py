@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import saved
+from flowlens.llm.tables import column, saved, unused_name
 
 #: log2 of a sketch's buckets: a standard error of 1.6 %.
 SKETCH_BITS = 12
@@ -40,42 +40,53 @@ def boilerplate_lines(docs: DataFrame, min_sites: int) -> DataFrame:
             .unionByName(exact.select("line_hash")))
 
 
+def _shared_lines(docs: DataFrame, key: Column, common: DataFrame) -> DataFrame:
+    """``key``, its text's boilerplate (``drops``), and whether another row has just the same."""
+    shown = (docs.select(key.alias("key"), F.explode(F.array_distinct(
+        F.transform(F.split("text", "\n"), _line_hash))).alias("line_hash"))
+        .join(common, "line_hash"))
+    drops = saved(shown.groupBy("key").agg(F.array_sort(F.collect_set("line_hash")).alias("drops"),
+                                           F.count("*").alias("n"))
+                  .withColumn("same", F.xxhash64("drops")), "shared-lines")
+    repeated = (drops.groupBy("same").agg(F.sum(F.col("n") / F.size("drops")).alias("rows"))
+                .where("rows > 1").select("same", F.lit(True).alias("repeated")))
+    return drops.join(repeated, "same", "left").select("key", "drops", "repeated")
+
+
 def dedup_lines(docs: DataFrame, min_sites: int = 10, own_share: float = 0.05) -> DataFrame:
     """Remove lines that at least ``min_sites`` distinct sources show.
 
-    A document with no other lines, or so few that they make up at most
-    ``own_share`` of both its lines and its characters, is a copy of a widely
-    copied text rather than a page with boilerplate: it is left whole, for
-    near-duplicate removal to judge.
+    Copies of a widely copied text are no pages with boilerplate: they are left
+    whole, for near-duplicate removal to judge. A row is such a copy if another
+    row has the same shared lines, and its other lines, such as a site's name
+    below an article, make up at most ``own_share`` of its lines and characters.
 
     Returns all columns of ``docs`` with the new ``text``, plus
-    ``n_removed_lines``; ``n_chars``, if present, is the new text's length.
-    No row is dropped. NULL and empty texts stay as they are, blank lines are
-    never boilerplate, and rows without a ``source`` count for no site but
-    are cleaned like any other. Repeated rows are cleaned alike.
+    ``n_removed_lines`` (with ``_`` behind it if ``docs`` has that name);
+    ``n_chars``, if present, is the new text's length. No row is dropped. NULL
+    and empty texts stay as they are, blank lines are never boilerplate, and rows
+    without a ``source`` count for no site but are cleaned like any other.
+    Repeated rows are cleaned alike.
     """
     common = saved(boilerplate_lines(docs, min_sites), "boilerplate")
     key = F.xxhash64("doc_id", "text")
-    shown = (docs.select(key.alias("key"), F.explode(F.array_distinct(
-        F.transform(F.split("text", "\n"), _line_hash))).alias("line_hash"))
-        .join(common, "line_hash"))
-    drops = shown.groupBy("key").agg(F.collect_set("line_hash").alias("drops"))
+    drops = _shared_lines(docs, key, common)
     text = F.col("row.text")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(
         F.array_contains("drops", _line_hash(line)), F.lit(False)))
+    own = (F.size("own") > F.size(lines) * own_share) | (
+        F.length(F.array_join("own", "")) > F.length(text) * own_share)
     judged = (docs.select(key.alias("key"), F.struct("*").alias("row")).join(drops, "key", "left")
               .withColumn("kept", F.when(F.col("drops").isNotNull(), kept))
               .withColumn("cleaned", F.array_join("kept", "\n"))
               .withColumn("own", F.filter("kept", lambda line: _line_hash(line).isNotNull()))
-              .withColumn("page", F.coalesce(
-                  (F.size("own") > F.size(lines) * own_share)
-                  | (F.length(F.array_join("own", "")) > F.length(text) * own_share),
-                  F.lit(False)) & F.col("drops").isNotNull()))
+              .withColumn("page", F.coalesce(own | F.col("repeated").isNull(), F.lit(False))
+                          & F.col("drops").isNotNull()))
     changes = {"text": F.when(F.col("page"), F.col("cleaned")).otherwise(text)}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(F.col("page"), F.length("cleaned").cast("bigint")).otherwise(
             F.col("row.n_chars"))
     removed = F.when(F.col("page"), F.size(lines) - F.size("kept")).otherwise(0)
-    return judged.select(*[changes.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns
-                           if c != "n_removed_lines"], removed.alias("n_removed_lines"))
+    return judged.select(*[changes.get(c, column(c, "row")).alias(c) for c in docs.columns],
+                         removed.alias(unused_name(docs, "n_removed_lines")))

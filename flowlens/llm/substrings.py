@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from flowlens.llm.tables import saved
+from flowlens.llm.tables import column, saved, unused_name
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BASE = 0x9E3779B97F4A7C15
@@ -106,15 +106,17 @@ def dedup_substrings(docs: DataFrame, length: int = 35) -> DataFrame:
     input, not on what is left.
 
     Returns all columns of ``docs`` with the new ``text``, and ``n_words`` and
-    ``n_removed``; ``n_chars``, if present, is the new length of a changed
-    text. Untouched texts keep their white space; NULL texts stay NULL and
-    have no words. Repeated rows count as repeats of each other. No row is
-    dropped.
+    ``n_removed`` (with ``_`` behind a name that ``docs`` has); ``n_chars``, if
+    present, is the new length of a changed text. Untouched texts keep their
+    white space; NULL texts stay NULL and have no words. Repeated rows count as
+    repeats of each other. No row is dropped.
     """
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    # Numbered columns can't clash with the ones added here, whatever their names.
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    text_at = 1 + docs.columns.index("text")
+    text = columns[text_at - 1]
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("_key"),
-                        *[F.col(f"`{c}`") for c in columns])
-    text_at = 1 + columns.index("text")
+                        *[column(c).alias(name) for c, name in zip(docs.columns, columns)])
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,19 +168,20 @@ def dedup_substrings(docs: DataFrame, length: int = 35) -> DataFrame:
                     [*arrays, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
                     [*columns, "n_words", "n_removed"])
 
-    struck = saved(_once(keyed.select("_key", "text").mapInArrow(anchors, WINDOW_SCHEMA),
+    struck = saved(_once(keyed.select("_key", text).mapInArrow(anchors, WINDOW_SCHEMA),
                          "struck_anchors"), "struck-anchors").withColumnRenamed("key", "_key")
     # Both uses below read the same columns, so the texts are shuffled once.
     level = keyed.join(struck, "_key", "left")
     single = _once(level.mapInArrow(extended, WINDOW_SCHEMA), "struck_windows")
-    fields = docs.select(*[F.col(f"`{c}`") for c in columns]).schema.add("n_words", LongType()).add(
+    fields = keyed.select(*columns).schema.add("n_words", LongType()).add(
         "n_removed", LongType())
     result = (level.join(single.withColumnRenamed("key", "_key"), "_key", "left")
               .mapInArrow(cut, fields))
-    if "n_chars" in columns:
-        result = result.withColumn("n_chars", F.when(
-            F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return result
+    if "n_chars" in docs.columns:
+        n_chars = columns[docs.columns.index("n_chars")]
+        result = result.withColumn(n_chars, F.when(
+            F.col("n_removed") > 0, F.length(text).cast("bigint")).otherwise(F.col(n_chars)))
+    return result.toDF(*docs.columns, unused_name(docs, "n_words"), unused_name(docs, "n_removed"))
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:

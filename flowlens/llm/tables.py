@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flowlens.session import scratch_path
 
@@ -24,3 +25,14 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def column(name: str, within: str = "") -> Column:
+    """The column (or field of struct ``within``) of exactly this name, dots and all."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    return F.col(f"{within}.{quoted}" if within else quoted)
+
+
+def same_columns(df: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``df`` that ``like`` has too, in that order."""
+    return df.select(*[column(c) for c in like.columns])

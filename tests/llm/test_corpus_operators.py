@@ -350,3 +350,40 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, sf01):
         kept = stage(spark, kept, sf01)
         assert kept.columns == docs.columns
     assert 0.7 * docs.count() < kept.count() < docs.count()
+
+
+def test_columns_of_any_name_pass_every_stage(spark, docs):
+    clashing = ["_row", "_row_", "_key", "n_words", "n_removed", "n_removed_lines", "struck_anchors",
+                "struck_windows", "key", "row", "drops", "same", "kept", "a.b", "tick`ed", "N_Removed_"]
+    extra = docs.select("*", *[F.concat(F.lit(f"{c} "), "source").alias(c) for c in clashing])
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        result = stage(spark, extra, "")
+        assert result.columns == extra.columns
+        rows = result.collect()
+        assert rows and all(r[5 + i] == (r.source and f"{c} {r.source}")
+                            for r in rows for i, c in enumerate(clashing))
+
+
+def test_page_of_shared_lines_alone_is_cleaned_unless_copied(spark):
+    # Made-up pages: every site shows "A." and a rights line; one page is nothing else.
+    rows = [(i, f"A.\nown text {i}", "en", f"s{i}", 0) for i in range(12)]
+    rows += [(20 + i, f"other text {i}\nAll rights reserved.", "en", f"s{i}", 0) for i in range(12)]
+    rows += [(40, "A.\nAll rights reserved.", "en", "s1", 0)]
+    left = {r.doc_id: r.text for r in lines.dedup_lines(spark.createDataFrame(rows, FIELDS)).collect()}
+    assert left[40] == "" and left[3] == "own text 3" and left[23] == "other text 3"
+
+
+def test_quality_rejects_junk_that_it_never_saw(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aeiou", k=1) + rng.choices("lmnrst", k=1) + rng.choices("aeiou", k=1)
+                     + rng.choices("dgk", k=2)) for _ in range(200)]
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(300)]
+    junk = [" ".join(f"{w}###" for w in t.split()) for t in texts[:60]]
+    docs = spark.createDataFrame(enumerate(texts + junk), "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 300).cast("int").alias("quality"))
+    model = quality.train_quality(docs, labels)
+    fresh = [" ".join(rng.choices(words, k=80)) for _ in range(50)]
+    swapped = [t.translate(str.maketrans("aeioulmnrstdgk", "kgdtsrnmluoiea")) for t in fresh]
+    assert (model.score(fresh) >= 0.3).mean() > 0.95
+    assert (model.score(junk) < 0.3).mean() > 0.9
+    assert (model.score(swapped) < 0.3).mean() > 0.9
