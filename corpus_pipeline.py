@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm import lines, packing, quality, simhash, substrings
-from flowlens.llm.tables import saved
+from flowlens.llm.tables import same_columns, saved, unused_name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +26,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that many sources share; keeps every document."""
-    return lines.dedup_lines(docs).select(*docs.columns)
+    """Take out lines that many sources share; keeps every document.
+
+    NULL and empty texts and columns of other names pass unchanged.
+    """
+    return same_columns(lines.dedup_lines(docs), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,23 +40,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     an id and different texts under one id are judged like any others. A row
     without an id is kept only if its whole group has none.
     """
-    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"),
+    row = unused_name(docs, "_row")
+    keyed = saved(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"),
                                      shingle=3, max_bits=3)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
-            .join(keyed.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = (groups.select(F.col("doc_id").alias(row), "component_id")
+            .join(keyed.select(row, "doc_id"), row)
+            .groupBy("component_id").agg(first.alias("first")).select(f"first.{row}"))
+    return same_columns(keyed.join(kept, row, "left_semi"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages of 35 words or more that occur again; keeps every document."""
-    return substrings.dedup_substrings(docs).select(*docs.columns)
+    """Take out passages of 35 words or more that occur again; keeps every document.
+
+    NULL and short texts and columns of other names pass unchanged.
+    """
+    return same_columns(substrings.dedup_substrings(docs), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining texts into sequences of 2048 tokens."""
+    """Pack the remaining texts into sequences of 2048 tokens.
+
+    A NULL or empty text is the end token alone. Other columns are not read.
+    """
     return packing.pack_documents(docs)
 
 
