@@ -159,6 +159,21 @@ def test_top_k_matches_brute_force(spark, empty):
     assert topk.top_k(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("size", [10**9, 10**15])
+def test_top_k_of_large_integers_is_exact(spark, size):
+    rng = np.random.default_rng(5)
+    # Made-up vectors whose scores differ in the last digits only; the larger ones exceed 64 bits.
+    points = [[size + int(x) for x in p] for p in rng.integers(-3, 4, size=(120, 5))]
+    vectors = spark.createDataFrame(list(enumerate(points)), "vec_id bigint, vector array<bigint>")
+    found = topk.top_k(vectors, F.col("vec_id") % 50 == 0, k=5, shard=40).collect()
+    expected = set()
+    for q in range(0, 120, 50):
+        scores = sorted((-min(sum(a * b for a, b in zip(points[q], p)), 2**63 - 1), i)
+                        for i, p in enumerate(points) if i != q)
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)}
+    assert {tuple(row) for row in found} == expected
+
+
 def test_lines_shown_by_many_sites_go(spark, empty):
     # Made-up pages that share a notice; one page is copied to every site.
     rows = [(i, f"page {i} " + "own words " * 9 + f"\nAll rights reserved.\n\nend {i}", "en",
