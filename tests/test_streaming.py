@@ -160,6 +160,19 @@ def test_bounded_join_keeps_late_partners(spark):
     assert got == [(100, 90), (100, 105)]
 
 
+def test_bounded_join_compares_only_messages_of_about_the_same_time(spark):
+    def side(name):
+        return spark.range(0, 4000, 1, 2).selectExpr(
+            "0 AS msg_partition", "id AS msg_offset", "timestamp_seconds(id * 10) AS msg_ts",
+            f"'h' AS {name}_ip", f"string(id) AS {name}_port", "'TCP' AS protocol", "'60' AS length")
+
+    pairs = endpoint_join_bounded(side("src"), side("dst"))
+    assert pairs.count() == 3 * 4000 - 2
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    joined = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "_src_slice" in joined and "_dst_slice" in joined
+
+
 def test_file_topic_log_round_trip(spark):
     path = tempfile.mkdtemp() + "/topics"
     msgs = spark.createDataFrame([("network-data-src", '{"src_ip": "a"}'),
