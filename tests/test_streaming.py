@@ -173,6 +173,18 @@ def test_bounded_join_compares_only_messages_of_about_the_same_time(spark):
     assert "_src_slice" in joined and "_dst_slice" in joined
 
 
+def test_join_keeps_messages_that_arrive_together_as_one_pack(spark):
+    log = TopicLog()
+    log.add([_src(i, i, ip="h") for i in range(300)] + [_dst(i, i, ip="h") for i in range(200)])
+    run = tempfile.mkdtemp()
+    pairs = endpoint_join(_decoded(spark, log, "src"), _decoded(spark, log, "dst"), grid=2)
+    query = start_append_files(pairs, f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{run}/out").count() == 300 * 200
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(kept) <= 2 * 4 * 4
+
+
 def test_file_topic_log_round_trip(spark):
     path = tempfile.mkdtemp() + "/topics"
     msgs = spark.createDataFrame([("network-data-src", '{"src_ip": "a"}'),
