@@ -66,3 +66,15 @@ def test_without_labels_or_documents_nothing_is_an_anomaly(spark):
     assert [r.kept for r in rules.judge_documents(docs, model).collect()] == [
         not r.base_failed for r in rules.judge_documents(docs, model).collect()]
     assert rules.judge_documents(docs.where("false"), model).isEmpty()
+
+
+def test_every_labelled_document_teaches_however_many_labels_there_are(spark):
+    rng = random.Random(6)
+    # Made-up texts; the shouted ones are labelled as bad.
+    texts = [_good(rng) if i % 4 else _good(rng).upper().replace(" ", "!! ") for i in range(60)]
+    docs = _table(spark, texts)
+    labels = spark.range(60).selectExpr("id AS doc_id", "int(id % 4 <> 0) AS quality")
+    more = spark.range(60, 400_000).selectExpr("id AS doc_id", "1 AS quality")
+    few, many = [rules.train_rules(docs, known) for known in (labels, labels.union(more))]
+    assert few.forest is not None and many.forest is not None
+    assert few.shortest == many.shortest and np.array_equal(few.forest.path, many.forest.path)
