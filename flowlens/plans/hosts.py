@@ -9,6 +9,9 @@ from flowlens.operators import connected_components, earliest_arrivals
 from flowlens.plans.trusted import TRUSTED_FLOWS_SQL
 from flowlens.session import written_once
 
+#: Packets per task when fan-out is counted; its sorts then take about 300 MB.
+PACKETS_PER_TASK = 250_000
+
 
 def host_components(flows: DataFrame) -> DataFrame:
     """Communication islands: each address with its component's smallest one.
@@ -56,7 +59,7 @@ def host_volume_spikes(flows: DataFrame, days: int = 7, least_days: int = 3,
                       + deviations * F.col("baseline_stddev"))))
 
 
-def _wide_spells(sent: DataFrame, span: int, hosts: int, width: int) -> DataFrame:
+def _wide_spells(sent: DataFrame, span: int, hosts: int, width: int, tasks: int) -> DataFrame:
     """Packets that lie in a window with at least ``hosts`` distinct destinations.
 
     Time is cut into slices of ``width`` microseconds, so that a busy host's
@@ -64,11 +67,12 @@ def _wide_spells(sent: DataFrame, span: int, hosts: int, width: int) -> DataFram
     before and after it, which is all that its own packets depend on. In a
     slice, a destination enters the count with a packet and leaves it with the
     destination's next packet or after ``span``: the running sum of both is the
-    number of distinct destinations in the window that ends there.
+    number of distinct destinations in the window that ends there. The slices
+    are dealt over ``tasks`` tasks.
     """
     at = F.col("at")
     near = F.sequence(F.floor((at - span) / width), F.floor((at + span) / width))
-    cut = sent.withColumn("slice", F.explode(near)).repartition("src_ip", "slice")
+    cut = sent.withColumn("slice", F.explode(near)).repartition(tasks, "src_ip", "slice")
     key = ["src_ip", "slice"]
     again = F.lead("at").over(Window.partitionBy(*key, "dst_ip").orderBy("at"))
     here = F.struct(at.alias("at"), F.lit(1).alias("change"), "dst_ip", "packets")
@@ -95,14 +99,18 @@ def fanout_episodes(captures: DataFrame, seconds: int = 60, hosts: int = 20,
     wide; a pause of ``seconds`` between them ends it. Returns ``src_ip``,
     ``started``, ``ended``, ``packets`` and the number of distinct ``hosts``
     addressed. Packets without both addresses are left out and copies of a
-    packet count once.
+    packet count once. The number of tasks grows with the capture, so that the
+    memory of each does not.
     """
     span = seconds * 1_000_000
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism,
+                -(-captures.count() // PACKETS_PER_TASK))
     sent = (captures.where("src_ip is not null and dst_ip is not null")
             .select("packet_id", "src_ip", "dst_ip", F.unix_micros("capture_ts").alias("at"))
+            .repartition(tasks, "src_ip", "dst_ip", "at")
             .distinct().groupBy("src_ip", "dst_ip", "at").agg(F.count("*").alias("packets")))
     counted = written_once(
-        _wide_spells(sent, span, hosts, slice_seconds * 1_000_000)
+        _wide_spells(sent, span, hosts, slice_seconds * 1_000_000, tasks)
         .groupBy("src_ip", F.floor(F.col("at") / span).alias("cell"), "dst_ip")
         .agg(F.min("at").alias("first"), F.max("at").alias("last"),
              F.sum("packets").alias("packets")), "wide-spells")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -117,3 +118,14 @@ def test_fanout_episodes_equal_brute_force_across_slices(spark, seed):
     seconds = found.select("src_ip", *[(F.unix_seconds(c) - int(begin.timestamp())).alias(c)
                                        for c in ("started", "ended")], "packets", "hosts")
     assert rows_of(seconds) == normalise(_spells(packets, 20, 5))
+
+
+def test_fanout_tasks_grow_with_the_capture(spark, monkeypatch, capsys):
+    counted = []
+    monkeypatch.setattr(hosts, "PACKETS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(hosts, "written_once", lambda df, name: counted.append(df) or df)
+    hosts.fanout_episodes(spark.range(200).selectExpr(
+        "id AS packet_id", "'a' AS src_ip", "string(id) AS dst_ip",
+        "timestamp_seconds(id) AS capture_ts"))
+    counted[0].explain()
+    assert re.search(r"slice#\w+, 20\), REPARTITION_BY_NUM", capsys.readouterr().out)
