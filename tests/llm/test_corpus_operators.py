@@ -402,3 +402,17 @@ def test_quality_rejects_junk_that_it_never_saw(spark):
     assert (model.score(fresh) >= 0.3).mean() > 0.95
     assert (model.score(junk) < 0.3).mean() > 0.9
     assert (model.score(swapped) < 0.3).mean() > 0.9
+
+
+def _first_join(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return next(line for line in capsys.readouterr().out.splitlines() if "Join [" in line)
+
+
+def test_labels_are_not_sent_to_every_task(docs, monkeypatch, capsys):
+    trusted = []
+    count = quality.sequence_commonness
+    monkeypatch.setattr(quality, "sequence_commonness", lambda df: trusted.append(df) or count(df))
+    quality.train_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert "SortMergeJoin" in _first_join(trusted[0], capsys)
