@@ -416,3 +416,7 @@ def test_labels_are_not_sent_to_every_task(docs, monkeypatch, capsys):
     monkeypatch.setattr(quality, "sequence_commonness", lambda df: trusted.append(df) or count(df))
     quality.train_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
     assert "SortMergeJoin" in _first_join(trusted[0], capsys)
+
+
+def test_shared_lines_are_not_sent_to_every_task(docs, capsys):
+    assert "SortMergeJoin" in _first_join(lines.dedup_lines(docs, min_sites=2), capsys)
