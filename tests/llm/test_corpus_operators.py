@@ -6,6 +6,7 @@ import collections
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -420,3 +421,12 @@ def test_labels_are_not_sent_to_every_task(docs, monkeypatch, capsys):
 
 def test_shared_lines_are_not_sent_to_every_task(docs, capsys):
     assert "SortMergeJoin" in _first_join(lines.dedup_lines(docs, min_sites=2), capsys)
+
+
+def test_quality_training_needs_no_copy_of_its_rows():
+    rows = np.random.default_rng(0).random((20_000, quality.N_FEATURES + 2)).astype(np.float16)
+    tracemalloc.start()
+    quality.fit_positive_unlabelled(rows, rows, 0.5, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < rows.nbytes
