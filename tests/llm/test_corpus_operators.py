@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from flowlens.llm import (fingerprints, lines, packing, pieces, quality, scoring, simhash,
-                          substrings, token_counts, topk)
+                          substrings, subwords, token_counts, topk)
 
 FIELDS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -215,6 +215,15 @@ def test_pieces_have_the_best_score_of_all_segmentations():
         assert sum(scores[coder.text[i]] for i in coder.segment(word)) == pytest.approx(best)
 
 
+def test_frequent_words_are_encoded_once():
+    encoded = collections.Counter()
+    cache = subwords.WordCache(lambda word: encoded.update([word]) or word.upper(), limit=20)
+    for i in range(500):
+        assert (cache["the"], cache[f"rare{i}"]) == ("THE", f"RARE{i}")
+        assert len(cache) + len(cache.older) <= 20
+    assert encoded["the"] == 1 and sum(encoded.values()) == 501
+
+
 def test_long_texts_without_spaces_are_merged_like_any_other():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
