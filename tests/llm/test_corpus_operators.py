@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from flowlens.llm import (fingerprints, lines, packing, pieces, quality, scoring, simhash,
+from flowlens.llm import (attention, fingerprints, lines, packing, pieces, quality, scoring, simhash,
                           substrings, subwords, token_counts, topk)
+from flowlens.llm.tables import saved
 
 FIELDS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -316,6 +317,32 @@ def test_training_windows_hold_every_subword_once(docs):
     assert collections.Counter(targets[targets > 0].tolist()) == expected
 
 
+def test_training_reads_its_windows_without_a_shuffle(spark):
+    rows = [(i % scoring.ROUNDS, bytearray([i])) for i in range(40)]
+    batches = saved(spark.createDataFrame(rows, "round int, rows binary"), "windows", by="round")
+    part = scoring.windows_of_round(batches, 3, 2)
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PartitionFilters: [isnotnull(round" in plan
+    assert sorted(r.rows[0] for r in part.collect()) == [3, 11, 19, 27, 35]
+    assert part.rdd.getNumPartitions() <= 2
+
+
+def test_gradient_is_the_slope_of_the_loss():
+    rng = np.random.default_rng(5)
+    rows = rng.integers(1, 1025, (40, 2 * attention.STRIDE))
+    model = attention.AttentionModel()
+    model.p["distance"][:] = rng.normal(size=2 * attention.STRIDE - 1)
+    slope = model._gradient(rows)
+    for name, part in model.p.items():
+        direction = slope[name].reshape(part.shape) / np.linalg.norm(slope[name])
+        part += np.float32(0.01) * direction
+        after = -model.log_probabilities(rows).mean(dtype=np.float64)
+        part -= np.float32(0.02) * direction
+        before = -model.log_probabilities(rows).mean(dtype=np.float64)
+        part += np.float32(0.01) * direction
+        assert (after - before) / 0.02 == pytest.approx(np.linalg.norm(slope[name]), rel=0.03, abs=1e-4)
+
+
 def test_short_pages_lose_boilerplate_that_outweighs_their_own_lines(spark):
     # Made-up pages of one short line between a long header and footer, and an
     # article of 40 lines to which every site adds its name.
