@@ -317,6 +317,26 @@ def test_training_windows_hold_every_subword_once(docs):
     assert collections.Counter(targets[targets > 0].tolist()) == expected
 
 
+def test_texts_read_together_keep_their_words_and_windows():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        encoding, cache = scoring._coder(file.read())
+    texts = ["", *(text or "" for text in _texts())]
+    hashes, n_words, ids, n_ids = scoring.read_texts(texts, cache)
+    rows = attention.windows(ids, n_ids)
+    for text in texts:
+        words = scoring.words_of(text)
+        own = [i for w in words for i in encoding.encode_ordinary(" " + w.decode())]
+        own.append(encoding.n_vocab)
+        assert hashes[:n_words[0]].tolist() == [scoring.word_hash(w) for w in [*words, b""]]
+        assert ids[:n_ids[0]].tolist() == own
+        n_rows = -(-len(own) // 16)
+        filled = [0] * 16 + own + [1] * (n_rows * 16 - len(own))
+        assert rows[:n_rows].tolist() == [filled[i * 16:i * 16 + 32] for i in range(n_rows)]
+        hashes, ids, rows = hashes[n_words[0]:], ids[n_ids[0]:], rows[n_rows:]
+        n_words, n_ids = n_words[1:], n_ids[1:]
+    assert len(hashes) == len(ids) == len(rows) == 0
+
+
 def test_training_reads_its_windows_without_a_shuffle(spark):
     rows = [(i % scoring.ROUNDS, bytearray([i])) for i in range(40)]
     batches = saved(spark.createDataFrame(rows, "round int, rows binary"), "windows", by="round")
